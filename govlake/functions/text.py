@@ -68,7 +68,7 @@ def glob_matches(path: Column, globs: Column) -> Column:
     stays inside the JVM; ``regexp_like`` with a per-row pattern compiles once
     per distinct pattern.
     """
-    return F.exists(globs, lambda g: path.rlike(_glob_column_regex(g)))
+    return F.exists(globs, lambda g: F.regexp_like(path, _glob_column_regex(g)))
 
 
 def _glob_column_regex(g: Column) -> Column:
