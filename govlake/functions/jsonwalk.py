@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def json_nodes(docs: DataFrame, key_cols: list[str], variant_col: str, skip_members: tuple[str, ...] = ()) -> DataFrame:
+def json_nodes(
+    docs: DataFrame,
+    key_cols: list[str],
+    variant_col: str,
+    skip_members: tuple[str, ...] = (),
+    hide_members: tuple[str, ...] = (),
+) -> DataFrame:
     """All nodes of the variant documents in ``variant_col``.
 
     Output: the key columns, ``path`` ($ then .name and [index] steps),
     ``gpath`` (the same with [*] for every index), ``key`` (member name, null
-    for array elements and the root), ``depth`` and ``v`` (the node).
+    for array elements and the root), ``depth``, ``hidden`` (the node is, or
+    lies under, a member named in ``hide_members``) and ``v`` (the node).
     Members named in ``skip_members`` are not visited, nor anything below them.
     """
     spark = docs.sparkSession
@@ -30,14 +37,18 @@ def json_nodes(docs: DataFrame, key_cols: list[str], variant_col: str, skip_memb
     if skip_members:
         listed = ", ".join("'" + m.replace("'", "''") + "'" for m in skip_members)
         skip = f"AND (e.key IS NULL OR e.key NOT IN ({listed}))"
+    hidden = "FALSE"
+    if hide_members:
+        listed = ", ".join("'" + m.replace("'", "''") + "'" for m in hide_members)
+        hidden = f"COALESCE(e.key IN ({listed}), FALSE)"
     query = f"""
-    WITH RECURSIVE nodes({keys}, path, gpath, key, depth, v) AS (
-      SELECT {keys}, '$', '$', CAST(NULL AS STRING), 0, _v FROM {view}
+    WITH RECURSIVE nodes({keys}, path, gpath, key, depth, hidden, v) AS (
+      SELECT {keys}, '$', '$', CAST(NULL AS STRING), 0, FALSE, _v FROM {view}
       UNION ALL
       SELECT {nkeys},
              CASE WHEN e.key IS NULL THEN concat(n.path, '[', e.pos, ']') ELSE concat(n.path, '.', e.key) END,
              CASE WHEN e.key IS NULL THEN concat(n.gpath, '[*]') ELSE concat(n.gpath, '.', e.key) END,
-             e.key, n.depth + 1, e.value
+             e.key, n.depth + 1, n.hidden OR {hidden}, e.value
       FROM nodes n, LATERAL variant_explode(n.v) e
       WHERE e.value IS NOT NULL {skip}
     )

@@ -251,7 +251,18 @@ def _canon_node(v: Column) -> Column:
     )
 
 
-def validate_contract(docs: DataFrame, schema: dict | None = None) -> DataFrame:
+def document_nodes(docs: DataFrame) -> DataFrame:
+    """Every node of every parseable package, walked once.
+
+    Jobs that run several checks write this table and read it back, so the
+    walk runs once and later stages start from stored nodes.
+    """
+    parsed = parse_evidence(docs).where(F.col("v").isNotNull())
+    nodes = json_nodes(parsed, ["doc_id"], "v", hide_members=("$comment",))
+    return nodes.select("doc_id", "path", "gpath", "key", "depth", "hidden", "v", json_kind(F.col("v")).alias("kind"))
+
+
+def validate_contract(docs: DataFrame, schema: dict | None = None, nodes: DataFrame | None = None) -> DataFrame:
     """One row per (doc_id, json_path, keyword) that the package violates."""
     spark = docs.sparkSession
     rule_rows = compile_schema(schema or load_schema())
@@ -260,11 +271,14 @@ def validate_contract(docs: DataFrame, schema: dict | None = None) -> DataFrame:
     parse_rows = parsed.where(F.col("reject_reason").isin("null", "invalid_json")).select(
         "doc_id", F.lit("$").alias("json_path"), F.lit("parse").alias("keyword")
     )
-    nodes = json_nodes(parsed.where(F.col("v").isNotNull()), ["doc_id"], "v")
+    if nodes is None:
+        nodes = document_nodes(docs)
     # The rule table is compiled from the fixed schema (a few hundred rows).
+    if "kind" not in nodes.columns:
+        nodes = nodes.withColumn("kind", json_kind(F.col("v")))
     checked = nodes.join(F.broadcast(rules_df), "gpath")
     v = F.col("v")
-    kind = json_kind(v)
+    kind = F.col("kind")
     kw = F.col("keyword")
     arg = F.col("arg")
     types = F.from_json(arg, "array<string>")
@@ -317,7 +331,17 @@ def scan_json_leaves(sources: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         docs = docs.unionByName(p)
     nodes = json_nodes(docs, ["source", "doc_id"], "v", skip_members=("$comment",))
-    leaf = ~json_kind(F.col("v")).isin("object", "array")
+    return credential_leaves(nodes)
+
+
+def credential_leaves(nodes: DataFrame) -> DataFrame:
+    """Credential findings among walked nodes (nodes under ``$comment`` are ignored)."""
+    if "hidden" in nodes.columns:
+        nodes = nodes.where(~F.col("hidden"))
+    if "source" not in nodes.columns:
+        nodes = nodes.withColumn("source", F.lit("evidence_docs"))
+    kind = F.col("kind") if "kind" in nodes.columns else json_kind(F.col("v"))
+    leaf = ~kind.isin("object", "array")
     s = as_string(F.col("v"))
     lowered = [k.lower() for k in rules.CREDENTIAL_KEYS]
     kinds = F.array_compact(
@@ -346,34 +370,65 @@ def _undetermined(rule: str) -> Column:
     return F.array(_finding("rule_undetermined", F.lit(rule), "Medium"))
 
 
-def evidence_findings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def evidence_findings(docs: DataFrame, terms: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Cross-field rule findings of every parsed package: doc_id, ticket_id, rule, subject, severity."""
     packages = parsed_packages(docs)
-    creds = scan_json_leaves({"evidence_docs": docs.select("doc_id", "body")}).select("doc_id").distinct().withColumn(
-        "has_credential", F.lit(True)
-    )
+    if nodes is None:
+        nodes = document_nodes(docs)
+    creds = credential_leaves(nodes).select("doc_id").distinct().withColumn("has_credential", F.lit(True))
     joined = packages.join(terms.select("ticket_id", "named_items", "moves_data"), "ticket_id", "left").join(
         creds, "doc_id", "left"
     )
     v = F.col("v")
-    dt = member(v, "deploymentTarget")
-    dt_obj = json_kind(dt) == "object"
-    inferred = member(dt, "identifiersInferred")
-    supplied = member(dt, "targetSuppliedByTicket")
-    artifacts = as_array(member(v, "changedArtifacts"))
-    jobs = as_array(member(v, "jobs"))
-    errors = as_array(member(v, "errors"))
-    actions_m = member(v, "recoveryActions")
-    actions = F.when(actions_m.isNull() | (json_kind(actions_m) == "null"), F.array().cast("array<variant>")).otherwise(
-        as_array(actions_m)
-    )
-    claims = as_array(member(v, "unsupportedClaims"))
-    att = member(v, "attestations")
-    mods = as_array(member(dt, "modifiesExistingItems"))
-    diff = member(v, "inventoryDiff")
-    undeclared = as_array(member(diff, "undeclaredChanges"))
-    rec = member(v, "reconciliation")
-    rec_kind = json_kind(rec)
+    # Pull the members out once; the rules below read these columns.
+    members = {
+        "dt": member(v, "deploymentTarget"),
+        "m_art": member(v, "changedArtifacts"),
+        "m_jobs": member(v, "jobs"),
+        "m_err": member(v, "errors"),
+        "m_act": member(v, "recoveryActions"),
+        "m_claims": member(v, "unsupportedClaims"),
+        "att": member(v, "attestations"),
+        "diff": member(v, "inventoryDiff"),
+        "rec": member(v, "reconciliation"),
+    }
+    joined = joined.select("doc_id", "ticket_id", "named_items", "moves_data", "has_credential", *[c.alias(n) for n, c in members.items()])
+    joined = joined.select(
+        "*",
+        member(F.col("dt"), "identifiersInferred").alias("inferred"),
+        member(F.col("dt"), "targetSuppliedByTicket").alias("supplied"),
+        member(F.col("dt"), "modifiesExistingItems").alias("m_mods"),
+        member(F.col("diff"), "undeclaredChanges").alias("m_undeclared"),
+        json_kind(F.col("rec")).alias("rec_kind"),
+        json_kind(F.col("dt")).alias("dt_kind"),
+        json_kind(F.col("att")).alias("att_kind"),
+    )
+    joined = joined.select(
+        "*",
+        as_array(F.col("m_art")).alias("artifacts"),
+        as_array(F.col("m_jobs")).alias("jobs"),
+        as_array(F.col("m_err")).alias("errors"),
+        F.when(F.col("m_act").isNull() | (json_kind(F.col("m_act")) == "null"), F.array().cast("array<variant>"))
+        .otherwise(as_array(F.col("m_act")))
+        .alias("actions"),
+        as_array(F.col("m_claims")).alias("claims"),
+        as_array(F.col("m_mods")).alias("mods"),
+        as_array(F.col("m_undeclared")).alias("undeclared"),
+    )
+    dt = F.col("dt")
+    dt_obj = F.col("dt_kind") == "object"
+    inferred = F.col("inferred")
+    supplied = F.col("supplied")
+    artifacts = F.col("artifacts")
+    jobs = F.col("jobs")
+    errors = F.col("errors")
+    actions = F.col("actions")
+    claims = F.col("claims")
+    att = F.col("att")
+    mods = F.col("mods")
+    undeclared = F.col("undeclared")
+    rec = F.col("rec")
+    rec_kind = F.col("rec_kind")
 
     parts = []
     # Critical
@@ -390,7 +445,7 @@ def evidence_findings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .when(~a, F.array(_finding("attestation_false", F.lit(name), "Critical")))
             .otherwise(F.array())
         )
-    parts.append(F.when(json_kind(att) != "object", _undetermined("attestation_false")).otherwise(F.concat(*att_parts)))
+    parts.append(F.when(F.col("att_kind") != "object", _undetermined("attestation_false")).otherwise(F.concat(*att_parts)))
     busy = (F.size(artifacts) > 0) | (F.size(jobs) > 0)
     parts.append(
         F.when(artifacts.isNull() | jobs.isNull(), _undetermined("target_not_supplied")).otherwise(
@@ -400,7 +455,7 @@ def evidence_findings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     named = F.coalesce(F.col("named_items"), F.array().cast("array<string>"))
     parts.append(
         F.when(~dt_obj, _undetermined("unnamed_modification"))
-        .when(member(dt, "modifiesExistingItems").isNull(), F.array())
+        .when(F.col("m_mods").isNull(), F.array())
         .when(mods.isNull() | F.exists(mods, lambda m: as_string(m).isNull()), _undetermined("unnamed_modification"))
         .otherwise(
             F.transform(
@@ -609,11 +664,20 @@ def latest_package(docs: DataFrame) -> DataFrame:
     return docs.groupBy("ticket_id").agg(F.max_by("doc_id", F.struct("received_at", "doc_id")).alias("doc_id"))
 
 
-def review_verdicts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def review_verdicts(
+    docs: DataFrame,
+    terms: DataFrame,
+    findings: DataFrame | None = None,
+    violations: DataFrame | None = None,
+) -> DataFrame:
     """One verdict per ticket of the terms from the findings on its latest package."""
+    if findings is None or violations is None:
+        nodes = document_nodes(docs)
+        findings = evidence_findings(docs, terms, nodes) if findings is None else findings
+        violations = validate_contract(docs, nodes=nodes) if violations is None else violations
     latest = latest_package(docs)
-    findings = evidence_findings(docs, terms).join(latest.select("doc_id"), "doc_id", "left_semi")
-    invalid = validate_contract(docs).select("doc_id").distinct().join(latest.select("doc_id"), "doc_id", "left_semi")
+    findings = findings.join(latest.select("doc_id"), "doc_id", "left_semi")
+    invalid = violations.select("doc_id").distinct().join(latest.select("doc_id"), "doc_id", "left_semi")
     per_doc = findings.groupBy("doc_id").agg(
         *[F.count(F.when(F.col("severity") == s, 1)).alias(s.lower()) for s in ("Critical", "High", "Medium")]
     )

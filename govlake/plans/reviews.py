@@ -11,6 +11,13 @@ from govlake.operators import evidence, history, privacy, tickets
 from govlake.sources import listings
 
 
+def _stored(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write an intermediate table and continue from the stored copy."""
+    path = os.path.join(out_dir, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def evidence_review_job(
     spark: SparkSession,
     docs: DataFrame,
@@ -21,10 +28,11 @@ def evidence_review_job(
 ) -> DataFrame:
     """Parse, validate, apply rules, roll up verdicts and compute next labels per ticket."""
     evidence.ingest_evidence(docs, os.path.join(out_dir, "evidence"))
-    evidence.validate_contract(docs).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
-    evidence.evidence_findings(docs, terms).write.mode("overwrite").parquet(os.path.join(out_dir, "findings"))
+    nodes = _stored(spark, evidence.document_nodes(docs), out_dir, "nodes")
+    violations = _stored(spark, evidence.validate_contract(docs, nodes=nodes), out_dir, "violations")
+    findings = _stored(spark, evidence.evidence_findings(docs, terms, nodes), out_dir, "findings")
     verdicts_path = os.path.join(out_dir, "verdicts")
-    evidence.review_verdicts(docs, terms).write.mode("overwrite").parquet(verdicts_path)
+    evidence.review_verdicts(docs, terms, findings, violations).write.mode("overwrite").parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
     written = evidence.latest_written_verdicts(reviews).select("ticket_id", F.col("verdict").alias("written_verdict"))
     issues = (
