@@ -561,7 +561,7 @@ def check_smoke_tests(docs: DataFrame) -> DataFrame:
         as_string(member(e, "name")).alias("name"),
         verdict.alias("verdict"),
         recomputed.alias("recomputed"),
-        ~F.coalesce(verdict == recomputed, F.lit(False)).alias("wrong_verdict"),
+        (~F.coalesce(verdict == recomputed, F.lit(False))).alias("wrong_verdict"),
         F.coalesce(F.lower(F.trim(source)).startswith("run"), F.lit(False)).alias("from_run"),
     )
 
