@@ -346,8 +346,7 @@ def assemble_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = output_dir(spark, "evidence")
     evidence.ingest_evidence(docs, base)
     header = spark.read.parquet(base + "/header")
-    children = {col: spark.read.parquet(f"{base}/{col}") for _, col in evidence.ARRAY_MEMBERS}
-    return evidence.assemble_evidence(header, children)
+    return evidence.assemble_evidence(header, evidence.read_children(spark, base))
 
 
 def validate_contract(spark: SparkSession, tables_dir: str) -> DataFrame:

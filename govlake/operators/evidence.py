@@ -32,6 +32,7 @@ from govlake.functions.jsonwalk import (
     member,
 )
 from govlake.functions.text import glob_matches, strip_bom
+from govlake.session import shared_dir, spread
 
 ARRAY_MEMBERS = [
     ("changedArtifacts", "changed_artifacts"),
@@ -72,6 +73,7 @@ def load_schema() -> dict:
 
 def parse_evidence(docs: DataFrame) -> DataFrame:
     """Adds ``v`` (the package as a variant) and ``reject_reason`` (null when it is an object)."""
+    docs = spread(docs)
     body = F.col("body")
     v = F.try_parse_json(strip_bom(body))
     reason = (
@@ -148,18 +150,42 @@ def evidence_children(packages: DataFrame, name: str) -> DataFrame:
     ).select("doc_id", F.col("pos").cast("int").alias("pos"), F.to_json("e").alias("element"))
 
 
+def evidence_elements(packages: DataFrame) -> DataFrame:
+    """Elements of every shredded array member in one pass: member, doc_id, pos, element."""
+    v = F.col("v")
+    arrays = F.array(
+        *[F.struct(F.lit(col).alias("member"), as_array(member(v, name)).alias("items")) for name, col in ARRAY_MEMBERS]
+    )
+    per_member = packages.select("doc_id", F.explode(arrays).alias("m"))
+    return per_member.select(
+        F.col("m.member").alias("member"), "doc_id", F.posexplode("m.items").alias("pos", "e")
+    ).select("member", "doc_id", F.col("pos").cast("int").alias("pos"), F.to_json("e").alias("element"))
+
+
 def ingest_evidence(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Header table of parsed packages; with ``out_dir`` also writes rejects and child tables."""
+    """Header table of parsed packages.
+
+    With ``out_dir`` it also writes the rejects, the header and one child
+    table per array member (``<out_dir>/<member>``), all child tables in a
+    single pass partitioned by member.
+    """
     packages = parsed_packages(docs)
     header = evidence_header(packages)
     if out_dir is not None:
         evidence_rejects(docs).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
         header.write.mode("overwrite").parquet(os.path.join(out_dir, "header"))
-        for name, col in ARRAY_MEMBERS:
-            evidence_children(packages, name).write.mode("overwrite").parquet(os.path.join(out_dir, col))
+        evidence_elements(packages).write.mode("overwrite").partitionBy("member").parquet(os.path.join(out_dir, "elements"))
     return header
 
 
+def read_children(spark, out_dir: str) -> dict[str, DataFrame]:
+    """Child tables written by ``ingest_evidence``, one DataFrame per array member."""
+    elements = spark.read.schema("doc_id bigint, pos int, element string, member string").parquet(
+        os.path.join(out_dir, "elements")
+    )
+    return {col: elements.where(F.col("member") == col).drop("member") for _, col in ARRAY_MEMBERS}
+
+
 def assemble_evidence(header: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
     """Rebuild one package per document from the header and its child tables."""
     out = header.select("doc_id", "ticket_id", *[f"n_{col}" for _, col in ARRAY_MEMBERS], "other_members")
@@ -672,7 +698,10 @@ def review_verdicts(
 ) -> DataFrame:
     """One verdict per ticket of the terms from the findings on its latest package."""
     if findings is None or violations is None:
-        nodes = document_nodes(docs)
+        # Both checks read the nodes; checkpoint them to the shared folder so
+        # the walk runs once and later stages do not depend on its lineage.
+        shared_dir(docs.sparkSession)
+        nodes = document_nodes(docs).checkpoint()
         findings = evidence_findings(docs, terms, nodes) if findings is None else findings
         violations = validate_contract(docs, nodes=nodes) if violations is None else violations
     latest = latest_package(docs)

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from govlake import rules
 from govlake.functions.lookup import MAX_BROADCAST_ROWS, is_small, ranked
 from govlake.functions.text import BOM, fast_email, globs_regex, is_blank, strip_bom
+from govlake.session import spread
 
 
 def read_corpus(files: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def read_corpus(files: DataFrame) -> DataFrame:
 
 def corpus(files: DataFrame) -> DataFrame:
     """Scannable view of the files: BOM-stripped text plus grouping columns."""
-    return files.select("file_id", "repo", "path", strip_bom(F.col("text")).alias("text"), "committed_at")
+    return spread(files).select("file_id", "repo", "path", strip_bom(F.col("text")).alias("text"), "committed_at")
 
 
 def is_forbidden(path: Column, forbidden: str = rules.FORBIDDEN_PATH) -> Column:
@@ -182,7 +183,11 @@ def privacy_gate(files: DataFrame, known_values: DataFrame, with_total: bool = T
 
     With ``with_total`` a row with null repo covers all files.
     """
-    findings = distinct_findings_with_repo(files, known_values)
+    return gate_from_findings(files, distinct_findings_with_repo(files, known_values), with_total)
+
+
+def gate_from_findings(files: DataFrame, findings: DataFrame, with_total: bool = True) -> DataFrame:
+    """The gate from already de-duplicated findings (file_id, repo, category, copies)."""
     file_rows = files.select("repo", F.lit(1).alias("f"), F.lit(0).alias("v"), F.lit(0).alias("d"))
     finding_rows = findings.select("repo", F.lit(0).alias("f"), F.col("copies").alias("v"), F.lit(1).alias("d"))
     both = file_rows.unionByName(finding_rows)

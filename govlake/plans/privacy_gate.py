@@ -11,14 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlake.operators.privacy import distinct_findings_with_repo, privacy_gate
+from govlake.operators.privacy import distinct_findings_with_repo, gate_from_findings
 from govlake.sources.tables import read_table
 
 
 def privacy_gate_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "repo_files")
     known_values = read_table(spark, tables_dir, "known_values")
-    distinct_findings_with_repo(files, known_values).write.mode("overwrite").parquet(os.path.join(out_dir, "findings"))
+    findings_path = os.path.join(out_dir, "findings")
+    distinct_findings_with_repo(files, known_values).write.mode("overwrite").parquet(findings_path)
+    findings = spark.read.parquet(findings_path)
     gate_path = os.path.join(out_dir, "gate")
-    privacy_gate(files, known_values, with_total=False).write.mode("overwrite").parquet(gate_path)
+    gate_from_findings(files, findings, with_total=False).write.mode("overwrite").parquet(gate_path)
     return spark.read.parquet(gate_path).select("repo", "files_checked", "violations", "distinct_violations", "passed")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.operators.redaction import redaction_stats, sanitize, verify_rows, verify_text
+from govlake.session import spread
 
 STAGED_SCHEMA = "file_id bigint, repo string, path string, sanitized_text string, replaced bigint, guids bigint"
 PUBLISHED_SCHEMA = STAGED_SCHEMA + ", failures bigint, status string"
@@ -30,7 +31,7 @@ def write_staged(files: DataFrame, known_values: DataFrame, out_dir: str) -> str
 
 def sanitize_publish(spark: SparkSession, files: DataFrame, known_values: DataFrame, out_dir: str) -> DataFrame:
     """Redact, write, read back, verify and route each file to clean or quarantine."""
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(write_staged(files, known_values, out_dir))
+    staged = spread(spark.read.schema(STAGED_SCHEMA).parquet(write_staged(files, known_values, out_dir)))
     verified = verify_text(staged, known_values).select(
         "file_id", "repo", "path", "sanitized_text", "replaced", "guids", "failures", "status"
     )

@@ -56,3 +56,18 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "outputs", job, uuid.uuid4().hex[:12])
+
+
+def spread(df):
+    """Give CPU-heavy per-row work every core when the input comes in too few splits.
+
+    A small table stored as one Parquet row group arrives as one partition, so
+    a text scan over it would run in a single task.  When the scan has fewer
+    partitions than the session's parallelism, rows are spread round-robin;
+    large inputs already have many splits and are left as they are, so no
+    bulk data is shuffled at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
