@@ -165,3 +165,14 @@ def test_sanitized_output_verifies_clean_where_marked(spark, sf001, scratch_dir)
     back = sanitize.write_sanitized(spark, out, scratch_dir + "/again")
     assert back.where(~F.col("round_trip_equal")).count() == 0
     assert back.count() == files.count()
+
+
+def test_approx_distinct_is_exact_for_small_counts(spark, sf001):
+    files = read_table(spark, sf001, "repo_files")
+    approx = {(r.repo, r.category): (r.distinct_values, r.matches) for r in privacy.approx_distinct_secrets(files).collect()}
+    exact = {}
+    for r in privacy.scan_patterns(files).join(files.select("file_id", "repo"), "file_id").collect():
+        e = exact.setdefault((r.repo, r.category), [set(), 0])
+        e[0].add(r.match_hash)
+        e[1] += 1
+    assert approx == {k: (len(v[0]), v[1]) for k, v in exact.items()}
