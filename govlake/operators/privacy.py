@@ -261,3 +261,20 @@ def approx_distinct_secrets(files: DataFrame, lg_config_k: int = 14) -> DataFram
         F.hll_sketch_estimate(F.hll_sketch_agg("match_hash", lg_config_k)).alias("distinct_values"),
         F.count(F.lit(1)).alias("matches"),
     )
+
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+SCAN_KNOWN_VALUES_SQL = """
+WITH dict AS (
+    SELECT value, category,
+           CAST(row_number() OVER (ORDER BY CAST(value AS BLOB)) AS INTEGER) AS value_rank
+    FROM known_values
+    WHERE scan AND trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+),
+files AS (
+    SELECT file_id, CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END AS body
+    FROM repo_files
+)
+SELECT f.file_id, d.category, d.value_rank
+FROM files f JOIN dict d ON contains(f.body, d.value)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from govlake import rules
 from govlake.functions.text import is_blank
+from govlake.sources.listings import CURRENT_TICKETS_SQL
 
 
 def has_label(label: str, labels: str | Column = "labels") -> Column:
@@ -199,3 +200,76 @@ def stage_backlog(tickets: DataFrame, as_of: Column) -> DataFrame:
     )
     age = F.floor((F.unix_micros(as_of) - F.unix_micros(F.col("oldest_created"))) / F.lit(86_400_000_000)).cast("bigint")
     return out.withColumn("oldest_age_days", F.when(F.col("oldest_created").isNotNull(), age))
+
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+CONFLICT_RULES_SQL = """
+    SELECT * FROM (VALUES
+        (1, ['approved-by-agent', 'changes-requested']),
+        (2, ['approved-by-agent', 'blocked']),
+        (3, ['ready-for-review', 'agent-in-progress']),
+        (4, ['blocked', 'agent-in-progress']),
+        (5, ['blocked', 'ready-for-review']),
+        (6, ['human-decision-required', 'agent-in-progress']),
+        (7, ['human-decision-required', 'ready-for-review'])
+    ) AS r(rule_no, needs)
+"""
+
+LABEL_CONFLICTS_SQL = """
+WITH t AS (""" + CURRENT_TICKETS_SQL + """ ),
+hits AS (
+    SELECT t.repo, t.kind, t.number, r.rule_no
+    FROM t JOIN (""" + CONFLICT_RULES_SQL + """) r ON list_has_all(t.labels, r.needs)
+)
+SELECT t.repo, t.kind, t.number,
+       coalesce((SELECT list(CAST(h.rule_no AS INTEGER) ORDER BY h.rule_no) FROM hits h
+                 WHERE h.repo = t.repo AND h.kind = t.kind AND h.number IS NOT DISTINCT FROM t.number),
+                CAST([] AS INTEGER[])) AS conflicts,
+       NOT EXISTS (SELECT 1 FROM hits h WHERE h.repo = t.repo AND h.kind = t.kind
+                   AND h.number IS NOT DISTINCT FROM t.number) AS valid
+FROM t
+"""
+
+ELIGIBLE_TICKETS_SQL = """
+SELECT repo, number, created_at, title FROM (""" + CURRENT_TICKETS_SQL + """)
+WHERE kind = 'issues' AND is_open
+  AND list_contains(labels, 'fabric-dev-agent')
+  AND NOT list_has_any(labels, ['agent-in-progress', 'blocked', 'ready-for-review', 'human-decision-required'])
+"""
+
+REVIEW_READY_SQL = """
+SELECT repo, number, created_at, base_ref, labels FROM (""" + CURRENT_TICKETS_SQL + """)
+WHERE kind = 'pulls' AND is_open AND NOT coalesce(is_draft, false)
+  AND list_contains(labels, 'ready-for-review')
+"""
+
+TICKET_STAGES_SQL = """
+WITH c AS (""" + LABEL_CONFLICTS_SQL + """), t AS (""" + CURRENT_TICKETS_SQL + """)
+SELECT t.repo, t.kind, t.number,
+       CASE WHEN NOT c.valid THEN 'ambiguous'
+            WHEN list_contains(t.labels, 'human-decision-required') THEN 'human_decision'
+            WHEN list_contains(t.labels, 'blocked') THEN 'blocked'
+            WHEN list_contains(t.labels, 'agent-in-progress') THEN 'in_progress'
+            WHEN list_contains(t.labels, 'ready-for-review') THEN 'ready_for_review'
+            WHEN list_contains(t.labels, 'approved-by-agent') THEN 'approved'
+            WHEN list_contains(t.labels, 'changes-requested') THEN 'changes_requested'
+            WHEN list_contains(t.labels, 'fabric-dev-agent') THEN 'new'
+            ELSE 'untracked' END AS stage
+FROM t JOIN c ON c.repo = t.repo AND c.kind = t.kind AND c.number IS NOT DISTINCT FROM t.number
+"""
+
+CLAIM_LOAD_SQL = """
+SELECT repo, claimed, claimed >= 1 AS at_capacity, claimed > 1 AS over_limit FROM (
+    SELECT repo, count(*) FILTER (WHERE is_open AND list_contains(labels, 'agent-in-progress')) AS claimed
+    FROM (""" + CURRENT_TICKETS_SQL + """) WHERE kind = 'issues' GROUP BY repo
+)
+"""
+
+AUDIT_BRANCH_NAMES_SQL = """
+SELECT repo, number, head_ref,
+       CASE WHEN head_ref IS NULL OR trim(head_ref, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'blank'
+            WHEN lower(head_ref) = 'main' THEN 'protected'
+            WHEN NOT regexp_full_match(head_ref, 'feature/issue-[0-9]+-[a-z0-9]+(-[a-z0-9]+)*') THEN 'malformed'
+            ELSE 'valid' END AS class
+FROM (""" + CURRENT_TICKETS_SQL + """) WHERE kind = 'pulls'
+"""

@@ -7,12 +7,42 @@ tables registered as views under their own names (for example in DuckDB).
 from __future__ import annotations
 
 from govlake.operators.history import LABEL_LOG_QUALITY_SQL
-from govlake.operators.inventory import AUDIT_STEP_ORDER_SQL
+from govlake.operators.inventory import (
+    AUDIT_STEP_ORDER_SQL,
+    INVENTORY_DIFF_SQL,
+    SNAPSHOT_COVERAGE_SQL,
+    UNDECLARED_CHANGES_SQL,
+)
+from govlake.operators.privacy import SCAN_KNOWN_VALUES_SQL
 from govlake.operators.reconcile import RECONCILE_COUNTS_SQL, RECONCILE_MEASURES_SQL
+from govlake.operators.runs import JOB_OUTCOMES_SQL, OVERLAPPING_RUNS_SQL
+from govlake.operators.tickets import (
+    AUDIT_BRANCH_NAMES_SQL,
+    CLAIM_LOAD_SQL,
+    ELIGIBLE_TICKETS_SQL,
+    LABEL_CONFLICTS_SQL,
+    REVIEW_READY_SQL,
+    TICKET_STAGES_SQL,
+)
+from govlake.sources.listings import INGEST_LISTINGS_SQL, TICKET_LISTING_UPSERT_SQL
 
 ORACLE_SQL = {
     "reconcile_counts": RECONCILE_COUNTS_SQL,
     "reconcile_measures": RECONCILE_MEASURES_SQL,
     "label_log_quality": LABEL_LOG_QUALITY_SQL,
     "audit_step_order": AUDIT_STEP_ORDER_SQL,
+    "job_outcomes": JOB_OUTCOMES_SQL,
+    "overlapping_runs": OVERLAPPING_RUNS_SQL,
+    "inventory_diff": INVENTORY_DIFF_SQL,
+    "undeclared_changes": UNDECLARED_CHANGES_SQL,
+    "snapshot_coverage": SNAPSHOT_COVERAGE_SQL,
+    "scan_known_values": SCAN_KNOWN_VALUES_SQL,
+    "ingest_listings": INGEST_LISTINGS_SQL,
+    "ticket_listing_upsert": TICKET_LISTING_UPSERT_SQL,
+    "label_conflicts": LABEL_CONFLICTS_SQL,
+    "eligible_tickets": ELIGIBLE_TICKETS_SQL,
+    "review_ready": REVIEW_READY_SQL,
+    "ticket_stages": TICKET_STAGES_SQL,
+    "claim_load": CLAIM_LOAD_SQL,
+    "audit_branch_names": AUDIT_BRANCH_NAMES_SQL,
 }

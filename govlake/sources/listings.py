@@ -179,3 +179,53 @@ def upsert_tickets(spark: SparkSession, payloads: DataFrame, table_dir: str) ->
     """Merge new listing payloads into the keyed tickets table under ``table_dir``."""
     candidates = ticket_candidates(ingest_listings(payloads, keep_fetched_at=True))
     return with_fetches(merge_into(spark, table_dir, candidates, reduce_tickets, TICKETS_SCHEMA))
+
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+LISTED_ROWS_SQL = """
+    SELECT fetch_id, CAST(pos AS INTEGER) AS pos, repo, kind, fetched_at,
+           TRY_CAST(json_extract(e, '$.number') AS BIGINT) AS number,
+           json_extract_string(e, '$.title') AS title,
+           coalesce(list_filter(
+               list_transform(
+                   CASE WHEN json_type(e, '$.labels') = 'ARRAY'
+                        THEN CAST(json_extract(e, '$.labels') AS JSON[]) ELSE [] END,
+                   lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN json_extract_string(x, '$.name') END),
+               lambda n: n IS NOT NULL), []) AS labels,
+           TRY_CAST(json_extract_string(e, '$.createdAt') AS TIMESTAMPTZ) AS created_at,
+           json_extract_string(e, '$.url') AS url,
+           CASE WHEN kind = 'pulls' THEN true
+                ELSE coalesce(upper(json_extract_string(e, '$.state')) = 'OPEN', false) END AS is_open,
+           CASE WHEN kind = 'pulls' THEN json_extract_string(e, '$.headRefName') END AS head_ref,
+           CASE WHEN kind = 'pulls' THEN json_extract_string(e, '$.baseRefName') END AS base_ref,
+           CASE WHEN kind = 'pulls' THEN coalesce(TRY_CAST(json_extract(e, '$.isDraft') AS BOOLEAN), false) END AS is_draft
+    FROM (
+        SELECT fetch_id, repo, kind, fetched_at, pos,
+               json_extract(payload, '$[' || pos || ']') AS e
+        FROM (
+            SELECT *, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS pos
+            FROM listing_payloads
+            WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'ARRAY'
+        )
+    )
+    WHERE json_type(e) = 'OBJECT'
+"""
+
+INGEST_LISTINGS_SQL = "SELECT * EXCLUDE (fetched_at) FROM (" + LISTED_ROWS_SQL + ")"
+
+CURRENT_TICKETS_SQL = """
+    SELECT repo, kind, number, title,
+           list_filter(list_transform(labels, lambda x: lower(x)),
+                       lambda x, i: list_position(list_transform(labels, lambda y: lower(y)), x) = i) AS labels,
+           created_at, is_open, head_ref, base_ref, is_draft, fetched_at AS last_fetched_at, fetches
+    FROM (
+        SELECT *,
+               row_number() OVER (PARTITION BY repo, kind, number
+                                  ORDER BY fetched_at DESC, fetch_id DESC, pos) AS rn,
+               count(DISTINCT fetch_id) OVER (PARTITION BY repo, kind, number) AS fetches
+        FROM (""" + LISTED_ROWS_SQL + """)
+    )
+    WHERE rn = 1
+"""
+
+TICKET_LISTING_UPSERT_SQL = "SELECT * EXCLUDE (head_ref) FROM (" + CURRENT_TICKETS_SQL + ")"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -18,7 +19,7 @@ def normal(v):
     if isinstance(v, Decimal):
         return str(v)
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(normal(x) for x in v)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -28,8 +29,9 @@ def normal(v):
 def test_job_equals_reference_sql(spark, tables_dir, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("load_rows", "ticket_terms", "label_log", "work_steps"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tables_dir}/{table}.parquet')")
+    for file in sorted(os.listdir(tables_dir)):
+        table = file.split(".")[0]
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tables_dir}/{file}')")
     want_rel = con.sql(ORACLE_SQL[name])
     cols = want_rel.columns
     want = sorted((tuple(normal(x) for x in row) for row in want_rel.fetchall()), key=repr)
