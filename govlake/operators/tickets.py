@@ -273,3 +273,49 @@ SELECT repo, number, head_ref,
             ELSE 'valid' END AS class
 FROM (""" + CURRENT_TICKETS_SQL + """) WHERE kind = 'pulls'
 """
+
+BLOCKING_LABELS_SQL = "['agent-in-progress', 'blocked', 'ready-for-review', 'human-decision-required']"
+
+OLDEST_ELIGIBLE_SQL = """
+WITH t AS (""" + CURRENT_TICKETS_SQL + """),
+c AS (""" + LABEL_CONFLICTS_SQL + """),
+cl AS (""" + CLAIM_LOAD_SQL + """),
+cand AS (
+    SELECT t.repo, t.number, NOT c.valid AS conflicting,
+           row_number() OVER (PARTITION BY t.repo ORDER BY t.created_at NULLS LAST, t.number) AS rn
+    FROM t JOIN c ON c.repo = t.repo AND c.kind = t.kind AND c.number IS NOT DISTINCT FROM t.number
+    WHERE t.kind = 'issues' AND t.is_open AND list_contains(t.labels, 'fabric-dev-agent')
+      AND (NOT c.valid OR NOT list_has_any(t.labels, """ + BLOCKING_LABELS_SQL + """))
+)
+SELECT cl.repo,
+       CASE WHEN cl.at_capacity THEN 'CONCURRENCY'
+            WHEN cand.rn IS NULL THEN 'NO_WORK'
+            WHEN cand.conflicting THEN 'AMBIGUOUS'
+            ELSE 'SELECTED' END AS outcome,
+       CASE WHEN NOT cl.at_capacity THEN cand.number END AS number
+FROM cl LEFT JOIN cand ON cand.repo = cl.repo AND cand.rn = 1
+"""
+
+OLDEST_READY_SQL = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY repo ORDER BY created_at NULLS LAST, number) AS rn
+    FROM (""" + REVIEW_READY_SQL + """)
+),
+c AS (""" + LABEL_CONFLICTS_SQL + """)
+SELECT r.repo, r.number,
+       CASE WHEN NOT c.valid OR lower(coalesce(r.base_ref, '')) <> 'main' THEN 'AMBIGUOUS' ELSE 'SELECTED' END AS outcome
+FROM r JOIN c ON c.repo = r.repo AND c.kind = 'pulls' AND c.number IS NOT DISTINCT FROM r.number
+WHERE r.rn = 1
+"""
+
+ORPHAN_CLAIMS_SQL = """
+WITH t AS (""" + CURRENT_TICKETS_SQL + """)
+SELECT i.repo || '#' || i.number AS ticket_id, 'no_branch' AS problem
+FROM t i
+WHERE i.kind = 'issues' AND i.is_open AND list_contains(i.labels, 'agent-in-progress')
+  AND NOT EXISTS (SELECT 1 FROM t p WHERE p.kind = 'pulls' AND p.repo = i.repo
+                  AND starts_with(p.head_ref, 'feature/issue-' || i.number || '-'))
+UNION
+SELECT ticket_id, 'no_target' AS problem FROM ticket_terms
+WHERE deploys AND (target IS NULL OR trim(target, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '')
+"""

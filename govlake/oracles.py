@@ -9,7 +9,10 @@ from __future__ import annotations
 from govlake.operators.history import LABEL_LOG_QUALITY_SQL
 from govlake.operators.inventory import (
     AUDIT_STEP_ORDER_SQL,
+    CHECK_ALLOWLIST_SQL,
+    CLASSIFY_CHANGES_SQL,
     INVENTORY_DIFF_SQL,
+    RESOLVE_TARGETS_SQL,
     SNAPSHOT_COVERAGE_SQL,
     UNDECLARED_CHANGES_SQL,
 )
@@ -21,6 +24,9 @@ from govlake.operators.tickets import (
     CLAIM_LOAD_SQL,
     ELIGIBLE_TICKETS_SQL,
     LABEL_CONFLICTS_SQL,
+    OLDEST_ELIGIBLE_SQL,
+    OLDEST_READY_SQL,
+    ORPHAN_CLAIMS_SQL,
     REVIEW_READY_SQL,
     TICKET_STAGES_SQL,
 )
@@ -45,4 +51,10 @@ ORACLE_SQL = {
     "ticket_stages": TICKET_STAGES_SQL,
     "claim_load": CLAIM_LOAD_SQL,
     "audit_branch_names": AUDIT_BRANCH_NAMES_SQL,
+    "oldest_eligible": OLDEST_ELIGIBLE_SQL,
+    "oldest_ready": OLDEST_READY_SQL,
+    "orphan_claims": ORPHAN_CLAIMS_SQL,
+    "check_allowlist": CHECK_ALLOWLIST_SQL,
+    "resolve_targets": RESOLVE_TARGETS_SQL,
+    "classify_changes": CLASSIFY_CHANGES_SQL,
 }
