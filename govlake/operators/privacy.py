@@ -278,3 +278,106 @@ files AS (
 SELECT f.file_id, d.category, d.value_rank
 FROM files f JOIN dict d ON contains(f.body, d.value)
 """
+
+# The seven scan patterns as SQL rows (the same shapes as rules.SCAN_PATTERNS).
+SCAN_PATTERN_ROWS_SQL = r"""
+    SELECT * FROM (VALUES
+        (1, 'guid', '[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}'),
+        (2, 'email', '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'),
+        (3, 'user_path', '[A-Za-z]:\\Users\\'),
+        (4, 'token', '(?i)(?:gh[opus]_|github_pat_)[A-Za-z0-9_]{20,}'),
+        (5, 'cloud_key', 'AKIA[0-9A-Z]{16}'),
+        (6, 'private_key', '-{5}BEGIN [A-Z ]*PRIVATE KEY-{5}'),
+        (7, 'jwt', '(?:eyJ[A-Za-z0-9_-]{10,}\.){2}')
+    ) AS p(pattern_no, category, pattern)
+"""
+
+FILE_BODIES_SQL = """
+    SELECT file_id, repo, path, committed_at,
+           CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END AS body
+    FROM repo_files
+"""
+
+PATTERN_HITS_SQL = """
+    SELECT file_id, category, u.h.hit AS hit, u.h.pos AS pos
+    FROM (
+        SELECT f.file_id, p.category,
+               list_filter(list_transform(regexp_extract_all(f.body, p.pattern), lambda x, i: {hit: x, pos: i}),
+                           lambda m: NOT (p.category = 'email' AND lower(m.hit) = 'test@example.invalid')) AS hits
+        FROM (""" + FILE_BODIES_SQL + """) f, (""" + SCAN_PATTERN_ROWS_SQL + """) p
+        WHERE f.body IS NOT NULL
+    ), unnest(hits) AS u(h)
+"""
+
+SCAN_PATTERNS_SQL = """
+SELECT file_id, category,
+       CAST(row_number() OVER (PARTITION BY file_id, category ORDER BY pos) AS INTEGER) AS occurrence,
+       sha256(hit) AS match_hash
+FROM (""" + PATTERN_HITS_SQL + """)
+"""
+
+ALL_FINDINGS_SQL = """
+    SELECT file_id, 'forbidden_path' AS category, path AS value FROM repo_files
+    WHERE lower(path) = 'config/environment.local.json'
+    UNION ALL
+    SELECT f.file_id, d.category, d.value
+    FROM (""" + FILE_BODIES_SQL + """) f
+    JOIN known_values d ON d.scan AND trim(d.value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+                       AND contains(f.body, d.value)
+    WHERE lower(f.path) <> 'config/environment.local.json'
+    UNION ALL
+    SELECT h.file_id, h.category, h.hit AS value
+    FROM (""" + PATTERN_HITS_SQL + """) h JOIN repo_files r USING (file_id)
+    WHERE lower(r.path) <> 'config/environment.local.json'
+"""
+
+DISTINCT_FINDINGS_SQL = """
+SELECT file_id, category, count(*) AS copies FROM (""" + ALL_FINDINGS_SQL + """) GROUP BY file_id, category, value
+"""
+
+PRIVACY_GATE_SQL = """
+WITH f AS (SELECT file_id, repo FROM repo_files),
+a AS (SELECT file_id, count(*) AS n FROM (""" + ALL_FINDINGS_SQL + """) GROUP BY file_id),
+d AS (SELECT file_id, count(*) AS n FROM (""" + DISTINCT_FINDINGS_SQL + """) GROUP BY file_id),
+g AS (
+    SELECT f.repo, count(*) AS files_checked, coalesce(sum(a.n), 0) AS violations,
+           coalesce(sum(d.n), 0) AS distinct_violations
+    FROM f LEFT JOIN a USING (file_id) LEFT JOIN d USING (file_id)
+    GROUP BY GROUPING SETS ((f.repo), ())
+)
+SELECT repo, files_checked, CAST(violations AS BIGINT) AS violations,
+       CAST(distinct_violations AS BIGINT) AS distinct_violations, violations = 0 AS passed
+FROM g
+"""
+
+SECRET_KINDS_BY_REPO_SQL = """
+SELECT repo, category, files, findings,
+       CAST(row_number() OVER (PARTITION BY repo ORDER BY files DESC, category) AS INTEGER) AS rank
+FROM (
+    SELECT r.repo, d.category, count(DISTINCT d.file_id) AS files, count(*) AS findings
+    FROM (""" + DISTINCT_FINDINGS_SQL + """) d JOIN repo_files r USING (file_id)
+    GROUP BY r.repo, d.category
+)
+"""
+
+LOCATE_EXPOSURE_BY_MONTH_SQL = """
+SELECT repo, month, count(*) AS files, count(*) FILTER (WHERE exposed) AS exposed_files,
+       count(*) FILTER (WHERE exposed) / count(*) AS share
+FROM (
+    SELECT r.repo, CAST(date_trunc('month', timezone('UTC', r.committed_at)) AS DATE) AS month,
+           r.file_id IN (SELECT file_id FROM (""" + ALL_FINDINGS_SQL + """)) AS exposed
+    FROM repo_files r
+)
+GROUP BY repo, month
+"""
+
+LOCATE_FINDINGS_SQL = """
+SELECT file_id, path, CAST(l.line.no AS INTEGER) AS line, p.category,
+       CAST(len(list_filter(regexp_extract_all(l.line.text, p.pattern),
+            lambda x: NOT (p.category = 'email' AND lower(x) = 'test@example.invalid'))) AS INTEGER) AS matches
+FROM (
+    SELECT file_id, path, unnest(list_transform(string_split(body, chr(10)), lambda t, i: {text: t, no: i})) AS line
+    FROM (""" + FILE_BODIES_SQL + """) WHERE body IS NOT NULL
+) l, (""" + SCAN_PATTERN_ROWS_SQL + """) p
+WHERE matches > 0
+"""

@@ -16,7 +16,15 @@ from govlake.operators.inventory import (
     SNAPSHOT_COVERAGE_SQL,
     UNDECLARED_CHANGES_SQL,
 )
-from govlake.operators.privacy import SCAN_KNOWN_VALUES_SQL
+from govlake.operators.privacy import (
+    DISTINCT_FINDINGS_SQL,
+    LOCATE_EXPOSURE_BY_MONTH_SQL,
+    LOCATE_FINDINGS_SQL,
+    PRIVACY_GATE_SQL,
+    SCAN_KNOWN_VALUES_SQL,
+    SCAN_PATTERNS_SQL,
+    SECRET_KINDS_BY_REPO_SQL,
+)
 from govlake.operators.reconcile import RECONCILE_COUNTS_SQL, RECONCILE_MEASURES_SQL
 from govlake.operators.runs import JOB_OUTCOMES_SQL, OVERLAPPING_RUNS_SQL
 from govlake.operators.tickets import (
@@ -57,4 +65,10 @@ ORACLE_SQL = {
     "check_allowlist": CHECK_ALLOWLIST_SQL,
     "resolve_targets": RESOLVE_TARGETS_SQL,
     "classify_changes": CLASSIFY_CHANGES_SQL,
+    "scan_patterns": SCAN_PATTERNS_SQL,
+    "distinct_findings": DISTINCT_FINDINGS_SQL,
+    "privacy_gate": PRIVACY_GATE_SQL,
+    "secret_kinds_by_repo": SECRET_KINDS_BY_REPO_SQL,
+    "locate_exposure_by_month": LOCATE_EXPOSURE_BY_MONTH_SQL,
+    "locate_findings": LOCATE_FINDINGS_SQL,
 }
