@@ -36,16 +36,16 @@ def ordered_keep(
     """Split one micro-batch into kept and late events and advance the carried maximum."""
     prior = read_batches(spark, out_dir, "kept", kept_schema, before=batch_id).select("event_id")
     events = batch.dropDuplicates(["event_id"]).join(prior, "event_id", "left_anti")
-    carried = read_batches(spark, out_dir, "marks", MARK_SCHEMA, before=batch_id).agg(F.max("max_ts").alias("carried"))
+    # The maximum carried from earlier batches, as a scalar subquery (one value, no join).
+    carried = read_batches(spark, out_dir, "marks", MARK_SCHEMA, before=batch_id).agg(F.max("max_ts")).scalar()
     arrival = F.unix_seconds(F.col(order_cols[0])) if order_cols[0] != "event_id" else F.col("event_id")
     ranked = prefix_max_before(events, order_cols, "ts", F.floor(arrival / F.lit(bucket_seconds)))
-    # One-row frame of the carried maximum; joining it adds a column, never rows.
-    ranked = ranked.crossJoin(carried).withColumn("prev_max", F.greatest("prev_max", "carried")).drop("carried")
+    ranked = ranked.withColumn("prev_max", F.greatest("prev_max", carried))
     late = F.coalesce(F.col("ts") < F.col("prev_max") - F.make_dt_interval(secs=F.lit(delay_seconds)), F.lit(False))
     ranked = ranked.withColumn("late", late)
     write_batch(ranked.where(~F.col("late")).drop("late", "prev_max"), out_dir, "kept", batch_id)
     write_batch(ranked.where(F.col("late")).drop("late", "prev_max"), out_dir, "late", batch_id)
-    mark = events.agg(F.max("ts").alias("m")).crossJoin(carried).select(F.greatest("m", "carried").alias("max_ts"))
+    mark = events.agg(F.greatest(F.max("ts"), carried).alias("max_ts"))
     write_batch(mark, out_dir, "marks", batch_id)
 
 
