@@ -16,6 +16,11 @@ work.  ``prefix_before`` computes the same running aggregates in parallel:
 
 Only associative aggregates (count, sum, min, max) split this way.  The order
 must be total (end it with a unique column) so the slices are reproducible.
+
+Slicing costs a checkpoint and a few small stages, so it is used only when a
+key is large: the largest key's row count is measured first (one aggregate
+with map-side merging), and while it stays within ``MAX_KEY_ROWS`` the plain
+window runs instead.  Both paths give the same result.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from pyspark.sql.window import Window
 from govlake.session import shared_dir
 
 _AGG = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+# Rows of one key that a single task may scan with a plain window.
+MAX_KEY_ROWS = 2_000_000
 # How the totals of earlier slices combine.
 _CARRY = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
@@ -41,12 +48,22 @@ def _combine(kind: str, inner: Column, carried: Column) -> Column:
     return F.greatest(inner, carried)
 
 
+def largest_key_rows(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest key (0 for no rows)."""
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def _window_value(kind: str, value: Column) -> Column:
+    return value.cast("bigint") if kind == "count" else value
+
+
 def prefix_before(
     df: DataFrame,
     keys: list[str],
     order: list,
     values: list[tuple[str, str, Column]],
     slices: int | None = None,
+    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """Adds, per row, aggregates over the rows of its key strictly before it.
 
@@ -55,6 +72,9 @@ def prefix_before(
     count and null otherwise.  ``order`` holds column names or sort
     expressions and must order the rows of a key totally.
     """
+    if largest_key_rows(df, keys) <= max_key_rows:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[_window_value(kind, _AGG[kind](expr).over(w)).alias(name) for name, kind, expr in values])
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = df.select("*", *[expr.alias(f"_v_{name}") for name, _, expr in values])
     shared_dir(df.sparkSession)
@@ -81,7 +101,9 @@ def prefix_before(
     return out
 
 
-def number_within(df: DataFrame, keys: list[str], order: list, name: str, slices: int | None = None) -> DataFrame:
+def number_within(
+    df: DataFrame, keys: list[str], order: list, name: str, slices: int | None = None, max_key_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
     """1-based position of each row within its key in ``order`` (a skew-proof row_number)."""
-    counted = prefix_before(df, keys, order, [(name, "count", F.lit(1))], slices)
+    counted = prefix_before(df, keys, order, [(name, "count", F.lit(1))], slices, max_key_rows)
     return counted.withColumn(name, (F.col(name) + 1).cast("int"))

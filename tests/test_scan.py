@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,7 +23,8 @@ def _rows():
     return rows
 
 
-def test_prefix_before_equals_window(spark):
+@pytest.mark.parametrize("max_key_rows", [0, 10**9], ids=["sliced", "plain"])
+def test_prefix_before_equals_window(spark, max_key_rows):
     df = spark.createDataFrame(_rows(), "id long, k string, t int, v int")
     for order in (["t", "id"], ["t", F.col("id").desc()]):
         got = prefix_before(
@@ -30,6 +33,7 @@ def test_prefix_before_equals_window(spark):
             order,
             [("c", "count", F.col("v")), ("lo", "min", F.col("v")), ("s", "sum", F.col("v")), ("hi", "max", F.col("v"))],
             slices=6,
+            max_key_rows=max_key_rows,
         )
         w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         want = df.select(
@@ -50,6 +54,6 @@ def test_hot_key_spans_several_slices(spark):
 
 def test_number_within_equals_row_number(spark):
     df = spark.createDataFrame(_rows(), "id long, k string, t int, v int")
-    got = number_within(df, ["k"], [F.col("t").desc(), "id"], "n", slices=5)
+    got = number_within(df, ["k"], [F.col("t").desc(), "id"], "n", slices=5, max_key_rows=0)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(F.col("t").desc(), "id")))
     assert sorted(got.collect()) == sorted(want.collect())
