@@ -63,16 +63,22 @@ def prefix_before(
     order: list,
     values: list[tuple[str, str, Column]],
     slices: int | None = None,
-    max_key_rows: int = MAX_KEY_ROWS,
+    max_key_rows: int | None = None,
+    sliced: bool | None = None,
 ) -> DataFrame:
     """Adds, per row, aggregates over the rows of its key strictly before it.
 
     ``values`` lists ``(name, kind, expr)`` with kind one of count, sum, min,
     max; count counts non-null ``expr``.  Rows with no earlier row get 0 for
     count and null otherwise.  ``order`` holds column names or sort
-    expressions and must order the rows of a key totally.
+    expressions and must order the rows of a key totally.  ``sliced`` forces
+    the choice (a caller that measured its keys once passes it on); left
+    unset, the largest key is measured against ``max_key_rows`` (by default
+    ``MAX_KEY_ROWS``).
     """
-    if largest_key_rows(df, keys) <= max_key_rows:
+    if sliced is None:
+        sliced = largest_key_rows(df, keys) > (MAX_KEY_ROWS if max_key_rows is None else max_key_rows)
+    if not sliced:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.select("*", *[_window_value(kind, _AGG[kind](expr).over(w)).alias(name) for name, kind, expr in values])
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,8 +108,14 @@ def prefix_before(
 
 
 def number_within(
-    df: DataFrame, keys: list[str], order: list, name: str, slices: int | None = None, max_key_rows: int = MAX_KEY_ROWS
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    name: str,
+    slices: int | None = None,
+    max_key_rows: int | None = None,
+    sliced: bool | None = None,
 ) -> DataFrame:
     """1-based position of each row within its key in ``order`` (a skew-proof row_number)."""
-    counted = prefix_before(df, keys, order, [(name, "count", F.lit(1))], slices, max_key_rows)
+    counted = prefix_before(df, keys, order, [(name, "count", F.lit(1))], slices, max_key_rows, sliced)
     return counted.withColumn(name, (F.col(name) + 1).cast("int"))

@@ -13,6 +13,7 @@ from govlake.operators.inventory import (
     CLASSIFY_CHANGES_SQL,
     INVENTORY_DIFF_SQL,
     RESOLVE_TARGETS_SQL,
+    REVERSAL_STEPS_SQL,
     SNAPSHOT_COVERAGE_SQL,
     UNDECLARED_CHANGES_SQL,
 )
@@ -65,6 +66,7 @@ ORACLE_SQL = {
     "check_allowlist": CHECK_ALLOWLIST_SQL,
     "resolve_targets": RESOLVE_TARGETS_SQL,
     "classify_changes": CLASSIFY_CHANGES_SQL,
+    "reversal_steps": REVERSAL_STEPS_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from govlake import jobs
+from govlake.functions import scan
 from govlake.oracles import ORACLE_SQL
 
 
@@ -25,8 +26,7 @@ def normal(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_equals_reference_sql(spark, tables_dir, name):
+def _compare(spark, tables_dir, name):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for file in sorted(os.listdir(tables_dir)):
@@ -38,3 +38,19 @@ def test_job_equals_reference_sql(spark, tables_dir, name):
     got_df = getattr(jobs, name)(spark, tables_dir).select(*cols)
     got = sorted((tuple(normal(x) for x in row) for row in got_df.collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_equals_reference_sql(spark, tables_dir, name):
+    _compare(spark, tables_dir, name)
+
+
+# Jobs with running aggregates per key; with a zero budget every key counts as
+# too large for one task, so the sliced path runs on the sample tables.
+SLICED_JOBS = ["overlapping_runs", "snapshot_coverage", "reversal_steps"]
+
+
+@pytest.mark.parametrize("name", [n for n in SLICED_JOBS if n in ORACLE_SQL])
+def test_sliced_job_equals_reference_sql(spark, tables_dir, name, monkeypatch):
+    monkeypatch.setattr(scan, "MAX_KEY_ROWS", 0)
+    _compare(spark, tables_dir, name)
