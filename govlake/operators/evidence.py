@@ -795,3 +795,25 @@ def verdict_disagreement(reviews: DataFrame, computed: DataFrame) -> DataFrame:
     return joined.where(rank_expr(F.col("verdict")) < rank_expr(F.col("computed"))).select(
         "review_id", "ticket_id", F.col("verdict").alias("written"), "computed"
     )
+
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+EXTRACT_VERDICTS_SQL = r"""
+WITH lines AS (
+    SELECT review_id, ticket_id, unnest(string_split(text, chr(10))) AS line FROM review_notes
+),
+marks AS (
+    SELECT review_id, trim(regexp_extract(line, '^[ *]*Final result\**:(.*)$', 1), ' *`') AS value
+    FROM lines WHERE regexp_matches(line, '^[ *]*Final result\**:')
+),
+per AS (
+    SELECT review_id, count(*) AS n, count(DISTINCT value) AS kinds,
+           bool_and(value IN ('APPROVED', 'CHANGES REQUESTED', 'BLOCKED')) AS all_valid, min(value) AS one
+    FROM marks GROUP BY review_id
+)
+SELECT r.review_id, r.ticket_id,
+       CASE WHEN p.all_valid AND p.kinds = 1 THEN p.one END AS verdict,
+       CASE WHEN p.n IS NULL THEN 'missing' WHEN p.all_valid AND p.kinds = 1 THEN 'ok'
+            WHEN p.all_valid THEN 'conflicting' ELSE 'malformed' END AS status
+FROM review_notes r LEFT JOIN per p USING (review_id)
+"""

@@ -319,3 +319,48 @@ UNION
 SELECT ticket_id, 'no_target' AS problem FROM ticket_terms
 WHERE deploys AND (target IS NULL OR trim(target, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '')
 """
+
+# Stage of a label list (placeholder {l}), by the same rules as tickets.stage_of.
+STAGE_OF_LABELS_SQL = """
+    CASE WHEN list_has_all({l}, ['approved-by-agent', 'changes-requested'])
+           OR list_has_all({l}, ['approved-by-agent', 'blocked'])
+           OR list_has_all({l}, ['ready-for-review', 'agent-in-progress'])
+           OR list_has_all({l}, ['blocked', 'agent-in-progress'])
+           OR list_has_all({l}, ['blocked', 'ready-for-review'])
+           OR list_has_all({l}, ['human-decision-required', 'agent-in-progress'])
+           OR list_has_all({l}, ['human-decision-required', 'ready-for-review']) THEN 'ambiguous'
+         WHEN list_contains({l}, 'human-decision-required') THEN 'human_decision'
+         WHEN list_contains({l}, 'blocked') THEN 'blocked'
+         WHEN list_contains({l}, 'agent-in-progress') THEN 'in_progress'
+         WHEN list_contains({l}, 'ready-for-review') THEN 'ready_for_review'
+         WHEN list_contains({l}, 'approved-by-agent') THEN 'approved'
+         WHEN list_contains({l}, 'changes-requested') THEN 'changes_requested'
+         WHEN list_contains({l}, 'fabric-dev-agent') THEN 'new'
+         ELSE 'untracked' END"""
+
+STAGE_BACKLOG_SQL = """
+WITH t AS (""" + CURRENT_TICKETS_SQL + """)
+SELECT repo, kind, stage, count(*) AS tickets, min(created_at) AS oldest_created,
+       CAST(floor((epoch_us((SELECT max(fetched_at) FROM listing_payloads)) - epoch_us(min(created_at))) / 86400000000.0) AS BIGINT) AS oldest_age_days
+FROM (SELECT *, """ + STAGE_OF_LABELS_SQL.format(l="labels") + """ AS stage FROM t)
+WHERE is_open
+GROUP BY repo, kind, stage
+"""
+
+DERIVE_NAMES_SQL = """
+WITH t AS (""" + CURRENT_TICKETS_SQL + """),
+s AS (
+    SELECT *, coalesce(nullif(trim(left(trim(regexp_replace(lower(coalesce(title, '')), '[^a-z0-9]+', '-', 'g'), '-'), 40), '-'), ''), 'ticket') AS slug
+    FROM t
+),
+n AS (
+    SELECT repo, kind, number, slug,
+           CASE WHEN kind = 'issues' THEN 'feature/issue-' || number || '-' || slug ELSE head_ref END AS branch,
+           CASE WHEN kind = 'issues' THEN 'worktrees/developer/issue-' || number ELSE 'worktrees/reviewer/pr-' || number END AS worktree,
+           CASE WHEN kind = 'issues' THEN 'worktrees/developer/issue-' || number || '/.agent-manifest.json'
+                ELSE 'worktrees/reviewer/pr-' || number || '/.review-manifest.json' END AS manifest_path
+    FROM s
+)
+SELECT *, count(*) OVER (PARTITION BY repo, branch) > 1 OR count(*) OVER (PARTITION BY repo, worktree) > 1 AS collision
+FROM n
+"""

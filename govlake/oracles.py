@@ -6,7 +6,14 @@ tables registered as views under their own names (for example in DuckDB).
 
 from __future__ import annotations
 
-from govlake.operators.history import LABEL_LOG_QUALITY_SQL
+from govlake.operators.evidence import EXTRACT_VERDICTS_SQL
+from govlake.operators.history import (
+    AUDIT_TRANSITIONS_SQL,
+    ITERATION_CEILING_SQL,
+    LABEL_HISTORY_SQL,
+    LABEL_LOG_QUALITY_SQL,
+    TICKET_CYCLE_TIMES_SQL,
+)
 from govlake.operators.inventory import (
     AUDIT_STEP_ORDER_SQL,
     CHECK_ALLOWLIST_SQL,
@@ -31,12 +38,14 @@ from govlake.operators.runs import JOB_OUTCOMES_SQL, OVERLAPPING_RUNS_SQL
 from govlake.operators.tickets import (
     AUDIT_BRANCH_NAMES_SQL,
     CLAIM_LOAD_SQL,
+    DERIVE_NAMES_SQL,
     ELIGIBLE_TICKETS_SQL,
     LABEL_CONFLICTS_SQL,
     OLDEST_ELIGIBLE_SQL,
     OLDEST_READY_SQL,
     ORPHAN_CLAIMS_SQL,
     REVIEW_READY_SQL,
+    STAGE_BACKLOG_SQL,
     TICKET_STAGES_SQL,
 )
 from govlake.sources.listings import INGEST_LISTINGS_SQL, TICKET_LISTING_UPSERT_SQL
@@ -67,6 +76,13 @@ ORACLE_SQL = {
     "resolve_targets": RESOLVE_TARGETS_SQL,
     "classify_changes": CLASSIFY_CHANGES_SQL,
     "reversal_steps": REVERSAL_STEPS_SQL,
+    "label_history": LABEL_HISTORY_SQL,
+    "audit_transitions": AUDIT_TRANSITIONS_SQL,
+    "iteration_ceiling": ITERATION_CEILING_SQL,
+    "ticket_cycle_times": TICKET_CYCLE_TIMES_SQL,
+    "stage_backlog": STAGE_BACKLOG_SQL,
+    "derive_names": DERIVE_NAMES_SQL,
+    "extract_verdicts": EXTRACT_VERDICTS_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,

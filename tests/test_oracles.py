@@ -47,7 +47,15 @@ def test_job_equals_reference_sql(spark, tables_dir, name):
 
 # Jobs with running aggregates per key; with a zero budget every key counts as
 # too large for one task, so the sliced path runs on the sample tables.
-SLICED_JOBS = ["overlapping_runs", "snapshot_coverage", "reversal_steps"]
+SLICED_JOBS = [
+    "overlapping_runs",
+    "snapshot_coverage",
+    "reversal_steps",
+    "label_history",
+    "audit_transitions",
+    "iteration_ceiling",
+    "ticket_cycle_times",
+]
 
 
 @pytest.mark.parametrize("name", [n for n in SLICED_JOBS if n in ORACLE_SQL])
