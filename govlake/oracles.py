@@ -16,6 +16,8 @@ from govlake.operators.history import (
 )
 from govlake.operators.inventory import (
     AUDIT_STEP_ORDER_SQL,
+    BUILD_INVENTORY_SQL,
+    CATALOG_DRIFT_BY_SCOPE_SQL,
     CHECK_ALLOWLIST_SQL,
     CLASSIFY_CHANGES_SQL,
     INVENTORY_DIFF_SQL,
@@ -33,7 +35,8 @@ from govlake.operators.privacy import (
     SCAN_PATTERNS_SQL,
     SECRET_KINDS_BY_REPO_SQL,
 )
-from govlake.operators.reconcile import RECONCILE_COUNTS_SQL, RECONCILE_MEASURES_SQL
+from govlake.operators.reconcile import FINGERPRINT_TABLE_SQL, RECONCILE_COUNTS_SQL, RECONCILE_MEASURES_SQL
+from govlake.operators.redaction import REDACT_PARAMETERS_SQL
 from govlake.operators.runs import JOB_OUTCOMES_SQL, OVERLAPPING_RUNS_SQL
 from govlake.operators.tickets import (
     AUDIT_BRANCH_NAMES_SQL,
@@ -83,6 +86,10 @@ ORACLE_SQL = {
     "stage_backlog": STAGE_BACKLOG_SQL,
     "derive_names": DERIVE_NAMES_SQL,
     "extract_verdicts": EXTRACT_VERDICTS_SQL,
+    "catalog_drift_by_scope": CATALOG_DRIFT_BY_SCOPE_SQL,
+    "build_inventory": BUILD_INVENTORY_SQL,
+    "fingerprint_table": FINGERPRINT_TABLE_SQL,
+    "redact_parameters": REDACT_PARAMETERS_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,
