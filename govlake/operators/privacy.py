@@ -381,3 +381,12 @@ FROM (
 ) l, (""" + SCAN_PATTERN_ROWS_SQL + """) p
 WHERE matches > 0
 """
+
+READ_CORPUS_SQL = """
+SELECT file_id, repo, path,
+       CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END AS text,
+       coalesce(starts_with(text, chr(65279)), false) AS had_bom,
+       CAST(length(CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END) AS BIGINT) AS n_chars,
+       CASE WHEN text IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM repo_files
+"""

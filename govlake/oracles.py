@@ -30,13 +30,20 @@ from govlake.operators.privacy import (
     DISTINCT_FINDINGS_SQL,
     LOCATE_EXPOSURE_BY_MONTH_SQL,
     LOCATE_FINDINGS_SQL,
+    READ_CORPUS_SQL,
     PRIVACY_GATE_SQL,
     SCAN_KNOWN_VALUES_SQL,
     SCAN_PATTERNS_SQL,
     SECRET_KINDS_BY_REPO_SQL,
 )
 from govlake.operators.reconcile import FINGERPRINT_TABLE_SQL, RECONCILE_COUNTS_SQL, RECONCILE_MEASURES_SQL
-from govlake.operators.redaction import REDACT_PARAMETERS_SQL
+from govlake.operators.redaction import (
+    REDACT_KNOWN_VALUES_SQL,
+    REDACT_PARAMETERS_SQL,
+    REDACT_PATTERNS_SQL,
+    REDACTION_STATS_SQL,
+    VERIFY_REDACTION_SQL,
+)
 from govlake.operators.runs import JOB_OUTCOMES_SQL, OVERLAPPING_RUNS_SQL
 from govlake.operators.tickets import (
     AUDIT_BRANCH_NAMES_SQL,
@@ -90,6 +97,11 @@ ORACLE_SQL = {
     "build_inventory": BUILD_INVENTORY_SQL,
     "fingerprint_table": FINGERPRINT_TABLE_SQL,
     "redact_parameters": REDACT_PARAMETERS_SQL,
+    "read_corpus": READ_CORPUS_SQL,
+    "redact_known_values": REDACT_KNOWN_VALUES_SQL,
+    "redact_patterns": REDACT_PATTERNS_SQL,
+    "verify_redaction": VERIFY_REDACTION_SQL,
+    "redaction_stats": REDACTION_STATS_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,
