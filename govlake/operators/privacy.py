@@ -390,3 +390,28 @@ SELECT file_id, repo, path,
        CASE WHEN text IS NULL THEN 'missing' ELSE 'ok' END AS status
 FROM repo_files
 """
+
+# Reviewer context globs written as full-match regular expressions.
+FILTER_PATHS_SQL = r"""
+WITH globs AS (
+    SELECT * FROM (VALUES
+        ('include', 'CLAUDE\.md'), ('include', 'AGENTS\.md'), ('include', 'README\.md'),
+        ('include', 'docs/repository-structure\.md'), ('include', 'docs/agentic-workflow\.md'),
+        ('include', 'docs/environment-and-constraints\.md'), ('include', 'config/dispatcher\.json'),
+        ('include', 'docs/security-model\.md'), ('include', 'docs/review-standard\.md'),
+        ('include', 'docs/review-evidence-standard\.md'), ('include', 'reviews/REVIEW_TEMPLATE\.md'),
+        ('include', '\.github/ISSUE_TEMPLATE/fabric-development\.yml'), ('include', '\.github/pull_request_template\.md'),
+        ('include', 'tests/.*'), ('include', 'reviews/\{ticket\}/evidence\.json'), ('include', 'docs/agent-toolbox\.md'),
+        ('exclude', 'worktrees/developer/.*'), ('exclude', '(.*/)?\.agent-manifest\.json'),
+        ('exclude', '(.*/)?scratch/.*'), ('exclude', '(.*/)?\.scratch/.*'), ('exclude', '(.*/)?notes\.local\.md'),
+        ('exclude', '(.*/)?[^/]*\.scratch\.md'), ('exclude', '(.*/)?\.local/.*'), ('exclude', '(.*/)?[^/]*\.local\.[^/]*'),
+        ('exclude', '\.claude/.*')
+    ) AS g(kind, regex)
+)
+SELECT f.file_id, f.path,
+       CASE WHEN lower(f.path) = 'config/environment.local.json' THEN 'forbidden'
+            WHEN EXISTS (SELECT 1 FROM globs g WHERE g.kind = 'exclude' AND regexp_full_match(f.path, g.regex)) THEN 'excluded'
+            WHEN EXISTS (SELECT 1 FROM globs g WHERE g.kind = 'include' AND regexp_full_match(f.path, g.regex)) THEN 'included'
+            ELSE 'excluded' END AS class
+FROM repo_files f
+"""

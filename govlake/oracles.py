@@ -29,6 +29,7 @@ from govlake.operators.inventory import (
 from govlake.operators.privacy import (
     DISTINCT_FINDINGS_SQL,
     LOCATE_EXPOSURE_BY_MONTH_SQL,
+    FILTER_PATHS_SQL,
     LOCATE_FINDINGS_SQL,
     READ_CORPUS_SQL,
     PRIVACY_GATE_SQL,
@@ -58,6 +59,9 @@ from govlake.operators.tickets import (
     STAGE_BACKLOG_SQL,
     TICKET_STAGES_SQL,
 )
+from govlake.plans.audits import RECONCILIATION_JOB_SQL, RUN_OUTCOME_AUDIT_SQL
+from govlake.plans.privacy_gate import PRIVACY_GATE_JOB_SQL
+from govlake.plans.sanitize import SANITIZE_PUBLISH_SQL
 from govlake.sources.listings import INGEST_LISTINGS_SQL, TICKET_LISTING_UPSERT_SQL
 
 ORACLE_SQL = {
@@ -102,6 +106,11 @@ ORACLE_SQL = {
     "redact_patterns": REDACT_PATTERNS_SQL,
     "verify_redaction": VERIFY_REDACTION_SQL,
     "redaction_stats": REDACTION_STATS_SQL,
+    "filter_paths": FILTER_PATHS_SQL,
+    "privacy_gate_job": PRIVACY_GATE_JOB_SQL,
+    "run_outcome_audit": RUN_OUTCOME_AUDIT_SQL,
+    "reconciliation_job": RECONCILIATION_JOB_SQL,
+    "sanitize_publish": SANITIZE_PUBLISH_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,

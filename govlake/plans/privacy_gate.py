@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlake.operators.privacy import distinct_findings_with_repo, gate_from_findings
+from govlake.operators.privacy import PRIVACY_GATE_SQL, distinct_findings_with_repo, gate_from_findings
 from govlake.sources.tables import read_table
 
 
@@ -24,3 +24,6 @@ def privacy_gate_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     gate_path = os.path.join(out_dir, "gate")
     gate_from_findings(files, findings, with_total=False).write.mode("overwrite").parquet(gate_path)
     return spark.read.parquet(gate_path).select("repo", "files_checked", "violations", "distinct_violations", "passed")
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+PRIVACY_GATE_JOB_SQL = "SELECT * FROM (" + PRIVACY_GATE_SQL + ") WHERE repo IS NOT NULL"

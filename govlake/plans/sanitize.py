@@ -14,7 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators.redaction import redaction_stats, sanitize, verify_rows, verify_text
+from govlake.operators.redaction import (
+    PATTERN_REDACTED_SQL,
+    PROBES_SQL,
+    RESIDUAL_SECRETS_SQL,
+    redaction_stats,
+    sanitize,
+    verify_rows,
+    verify_text,
+)
 from govlake.session import spread
 
 STAGED_SCHEMA = "file_id bigint, repo string, path string, sanitized_text string, replaced bigint, guids bigint"
@@ -66,3 +74,18 @@ def write_sanitized(spark: SparkSession, sanitized: DataFrame, folder: str) -> D
         back["sanitized_text"].eqNullSafe(F.col("_expected")).alias("round_trip_equal"),
         F.char_length(back["sanitized_text"]).cast("bigint").alias("n_chars"),
     )
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+SANITIZE_PUBLISH_SQL = """
+WITH s AS (""" + PATTERN_REDACTED_SQL + """),
+p AS (""" + PROBES_SQL + """),
+per AS (SELECT file_id, count(*) AS n FROM p GROUP BY file_id),
+v AS (
+    SELECT s.file_id, s.text AS sanitized_text, s.replaced, s.guids,
+           CASE WHEN s.text IS NULL THEN 0 ELSE coalesce(per.n, 0) + """ + RESIDUAL_SECRETS_SQL.format(t="s.text") + """ END AS failures
+    FROM s LEFT JOIN per USING (file_id)
+)
+SELECT file_id, sanitized_text, CAST(replaced AS BIGINT) AS replaced, guids, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'clean' ELSE 'quarantine' END AS status
+FROM v
+"""
