@@ -17,7 +17,6 @@ from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from govlake import rules
 from govlake.functions.jsonwalk import (
@@ -32,7 +31,9 @@ from govlake.functions.jsonwalk import (
     member,
 )
 from govlake.functions.text import glob_matches, strip_bom
+from govlake.operators.runs import JOB_OUTCOMES_SQL
 from govlake.session import shared_dir, spread
+from govlake.sources.listings import CURRENT_TICKETS_SQL
 
 ARRAY_MEMBERS = [
     ("changedArtifacts", "changed_artifacts"),
@@ -817,3 +818,84 @@ SELECT r.review_id, r.ticket_id,
             WHEN p.all_valid THEN 'conflicting' ELSE 'malformed' END AS status
 FROM review_notes r LEFT JOIN per p USING (review_id)
 """
+
+# Parseable packages: BOM dropped, valid JSON objects with no repeated member name.
+EVIDENCE_PACKAGES_SQL = """
+    SELECT doc_id, ticket_id, CAST(body AS JSON) AS body
+    FROM (SELECT doc_id, ticket_id,
+                 CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS body
+          FROM evidence_docs) d
+    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND NOT EXISTS (SELECT 1 FROM json_tree(d.body) GROUP BY fullkey HAVING count(*) > 1)
+"""
+
+APPLY_VERDICT_LABELS_SQL = """
+WITH v AS (""" + EXTRACT_VERDICTS_SQL + """),
+latest AS (
+    SELECT v.ticket_id, v.verdict, v.status,
+           row_number() OVER (PARTITION BY v.ticket_id ORDER BY r.written_at DESC, r.review_id DESC) AS rn
+    FROM v JOIN review_notes r USING (review_id)
+),
+ok AS (
+    SELECT ticket_id, verdict,
+           CASE verdict WHEN 'APPROVED' THEN 'approved-by-agent' WHEN 'CHANGES REQUESTED' THEN 'changes-requested'
+                        WHEN 'BLOCKED' THEN 'blocked' END AS added
+    FROM latest WHERE rn = 1 AND status = 'ok'
+),
+t AS (SELECT * FROM (""" + CURRENT_TICKETS_SQL + """) WHERE kind = 'issues')
+SELECT t.repo, t.number, ok.verdict, t.labels,
+       list_concat(list_filter(t.labels, lambda l: lower(l) <> 'ready-for-review'),
+                   CASE WHEN list_contains(t.labels, ok.added) THEN CAST([] AS VARCHAR[]) ELSE [ok.added] END) AS next_labels
+FROM ok JOIN t ON ok.ticket_id = t.repo || '#' || CAST(t.number AS VARCHAR)
+"""
+
+VERIFY_READBACK_SQL = """
+WITH docs AS (""" + EVIDENCE_PACKAGES_SQL + """),
+jobs AS (
+    SELECT doc_id, pos, json_extract(body, '$.jobs[' || pos || ']') AS j
+    FROM (SELECT doc_id, body, unnest(range(CAST(json_array_length(body, '$.jobs') AS BIGINT))) AS pos
+          FROM docs WHERE json_type(body, '$.jobs') = 'ARRAY')
+),
+rec AS (
+    SELECT doc_id, CAST(pos AS INTEGER) AS pos,
+           CASE WHEN json_type(j, '$.runId') = 'VARCHAR' THEN json_extract_string(j, '$.runId') END AS run_id,
+           CASE WHEN json_type(j, '$.terminalStatus') = 'VARCHAR' THEN json_extract_string(j, '$.terminalStatus') END AS recorded_status,
+           coalesce(json_type(j, '$.verifiedByReadBack') = 'BOOLEAN' AND CAST(json_extract(j, '$.verifiedByReadBack') AS BOOLEAN), false) AS read_back
+    FROM jobs
+),
+o AS (""" + JOB_OUTCOMES_SQL + """)
+SELECT rec.doc_id, rec.pos, rec.run_id, rec.recorded_status, o.status AS observed_status,
+       CASE WHEN o.status IS NOT NULL AND lower(o.status) IS DISTINCT FROM lower(rec.recorded_status) THEN 'contradicted'
+            WHEN o.status IS NOT NULL AND rec.read_back THEN 'verified'
+            ELSE 'unverified' END AS status
+FROM rec LEFT JOIN o ON o.run_id = rec.run_id
+"""
+
+LINK_RECOVERIES_SQL = """
+WITH docs AS (""" + EVIDENCE_PACKAGES_SQL + """),
+errs AS (
+    SELECT doc_id, unnest(range(CAST(json_array_length(body, '$.errors') AS BIGINT))) AS pos
+    FROM docs WHERE json_type(body, '$.errors') = 'ARRAY'
+),
+raw AS (
+    SELECT doc_id, apos, json_extract(body, '$.recoveryActions[' || apos || '].forError') AS fe
+    FROM (SELECT doc_id, body, unnest(range(CAST(json_array_length(body, '$.recoveryActions') AS BIGINT))) AS apos
+          FROM docs WHERE json_type(body, '$.recoveryActions') = 'ARRAY')
+),
+acts AS (
+    SELECT doc_id, CAST(apos AS INTEGER) AS apos,
+           CASE WHEN json_type(fe) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                 AND CAST(fe AS DOUBLE) = floor(CAST(fe AS DOUBLE)) THEN CAST(CAST(fe AS DOUBLE) AS BIGINT) END AS target
+    FROM raw
+)
+SELECT e.doc_id, e.pos AS error_pos,
+       CASE WHEN count(a.apos) > 0 THEN 'linked' ELSE 'no_action' END AS status,
+       coalesce(list(a.apos ORDER BY a.apos) FILTER (WHERE a.apos IS NOT NULL), CAST([] AS INTEGER[])) AS actions
+FROM errs e LEFT JOIN acts a ON a.doc_id = e.doc_id AND a.target = e.pos
+GROUP BY e.doc_id, e.pos
+UNION ALL
+SELECT a.doc_id, a.target AS error_pos, 'dangling' AS status, list(a.apos ORDER BY a.apos) AS actions
+FROM acts a
+WHERE NOT EXISTS (SELECT 1 FROM errs e WHERE e.doc_id = a.doc_id AND e.pos = a.target)
+GROUP BY a.doc_id, a.target
+"""

@@ -6,7 +6,12 @@ tables registered as views under their own names (for example in DuckDB).
 
 from __future__ import annotations
 
-from govlake.operators.evidence import EXTRACT_VERDICTS_SQL
+from govlake.operators.evidence import (
+    APPLY_VERDICT_LABELS_SQL,
+    EXTRACT_VERDICTS_SQL,
+    LINK_RECOVERIES_SQL,
+    VERIFY_READBACK_SQL,
+)
 from govlake.operators.history import (
     AUDIT_TRANSITIONS_SQL,
     ITERATION_CEILING_SQL,
@@ -111,6 +116,9 @@ ORACLE_SQL = {
     "run_outcome_audit": RUN_OUTCOME_AUDIT_SQL,
     "reconciliation_job": RECONCILIATION_JOB_SQL,
     "sanitize_publish": SANITIZE_PUBLISH_SQL,
+    "apply_verdict_labels": APPLY_VERDICT_LABELS_SQL,
+    "verify_readback": VERIFY_READBACK_SQL,
+    "link_recoveries": LINK_RECOVERIES_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,
