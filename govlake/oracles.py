@@ -67,6 +67,7 @@ from govlake.operators.tickets import (
 from govlake.plans.audits import RECONCILIATION_JOB_SQL, RUN_OUTCOME_AUDIT_SQL
 from govlake.plans.privacy_gate import PRIVACY_GATE_JOB_SQL
 from govlake.plans.sanitize import SANITIZE_PUBLISH_SQL
+from govlake.sources.label_events import LABEL_LOG_INGEST_SQL
 from govlake.sources.listings import INGEST_LISTINGS_SQL, TICKET_LISTING_UPSERT_SQL
 
 ORACLE_SQL = {
@@ -119,6 +120,7 @@ ORACLE_SQL = {
     "apply_verdict_labels": APPLY_VERDICT_LABELS_SQL,
     "verify_readback": VERIFY_READBACK_SQL,
     "link_recoveries": LINK_RECOVERIES_SQL,
+    "label_log_ingest": LABEL_LOG_INGEST_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,

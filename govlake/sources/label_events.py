@@ -51,3 +51,13 @@ def ingest_label_log(spark: SparkSession, log: DataFrame, out_dir: str) -> DataF
     good = tagged.where(F.col("reason").isNull()).withColumn("label", F.lower("label")).select(*CLEAN_COLUMNS)
     merged = merge_into(spark, os.path.join(out_dir, "clean"), good, reduce_events, CLEAN_SCHEMA, partition_by=["repo"])
     return merged.select(*CLEAN_COLUMNS)
+
+
+# Reference SQL over the tables as views; the tests compare the job with it.
+LABEL_LOG_INGEST_SQL = """
+SELECT DISTINCT event_id, repo, number, ts, lower(label) AS label, added, actor, received_at
+FROM label_log
+WHERE lower(label) IN ('fabric-dev-agent', 'agent-in-progress', 'blocked', 'ready-for-review',
+                       'fabric-review-agent', 'changes-requested', 'approved-by-agent', 'human-decision-required')
+  AND actor IS NOT NULL
+"""
