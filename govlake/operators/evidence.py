@@ -899,3 +899,30 @@ FROM acts a
 WHERE NOT EXISTS (SELECT 1 FROM errs e WHERE e.doc_id = a.doc_id AND e.pos = a.target)
 GROUP BY a.doc_id, a.target
 """
+
+# A path glob {g} as a regular expression: ** across segments, * within one.
+# The glob is passed with chr(0) appended so that a trailing /** is found only
+# at the end; the marker is removed before matching.
+GLOB_REGEX_SQL = r"""replace(replace(replace(replace(replace(replace(replace(
+    regexp_replace({g}, '([.+?^$(){{}}|\[\]\\])', '\\\1', 'g'),
+    '**/', chr(1)), '/**' || chr(0), chr(2)), '**', chr(3)), '*', '[^/]*'),
+    chr(1), '(.*/)?'), chr(2), '/.*'), chr(3), '.*')"""
+SCOPE_VIOLATIONS_SQL = """
+WITH docs AS (""" + EVIDENCE_PACKAGES_SQL + """),
+arts AS (
+    SELECT doc_id, ticket_id, CAST(pos AS INTEGER) AS pos,
+           CASE WHEN json_type(body, '$.changedArtifacts[' || pos || '].path') = 'VARCHAR'
+                THEN json_extract_string(body, '$.changedArtifacts[' || pos || '].path') END AS path
+    FROM (SELECT doc_id, ticket_id, body, unnest(range(CAST(json_array_length(body, '$.changedArtifacts') AS BIGINT))) AS pos
+          FROM docs WHERE json_type(body, '$.changedArtifacts') = 'ARRAY')
+),
+globs AS (
+    SELECT ticket_id, """ + GLOB_REGEX_SQL.format(g="(g || chr(0))") + """ AS regex
+    FROM (SELECT ticket_id, unnest(allowed_files) AS g FROM ticket_terms WHERE allowed_files IS NOT NULL)
+    WHERE g IS NOT NULL
+)
+SELECT a.doc_id, a.pos, a.ticket_id, a.path
+FROM arts a
+WHERE NOT EXISTS (SELECT 1 FROM globs g WHERE g.ticket_id = a.ticket_id
+                  AND regexp_full_match(a.path, replace(g.regex, chr(0), '')))
+"""

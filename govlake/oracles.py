@@ -10,6 +10,7 @@ from govlake.operators.evidence import (
     APPLY_VERDICT_LABELS_SQL,
     EXTRACT_VERDICTS_SQL,
     LINK_RECOVERIES_SQL,
+    SCOPE_VIOLATIONS_SQL,
     VERIFY_READBACK_SQL,
 )
 from govlake.operators.history import (
@@ -121,6 +122,7 @@ ORACLE_SQL = {
     "verify_readback": VERIFY_READBACK_SQL,
     "link_recoveries": LINK_RECOVERIES_SQL,
     "label_log_ingest": LABEL_LOG_INGEST_SQL,
+    "scope_violations": SCOPE_VIOLATIONS_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,
