@@ -926,3 +926,21 @@ FROM arts a
 WHERE NOT EXISTS (SELECT 1 FROM globs g WHERE g.ticket_id = a.ticket_id
                   AND regexp_full_match(a.path, replace(g.regex, chr(0), '')))
 """
+
+INGEST_EVIDENCE_SQL = """
+SELECT doc_id, ticket_id,
+       CASE WHEN json_type(body, '$.schemaVersion') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.schemaVersion') AS BIGINT) END AS schema_version,
+       CASE WHEN json_type(body, '$.ticketId') = 'VARCHAR' THEN json_extract_string(body, '$.ticketId') END AS body_ticket_id,
+       CASE WHEN json_type(body, '$.branch') = 'VARCHAR' THEN json_extract_string(body, '$.branch') END AS branch,
+       CASE WHEN json_type(body, '$.commitSha') = 'VARCHAR' THEN json_extract_string(body, '$.commitSha') END AS commit_sha,
+       CASE WHEN json_type(body, '$.generatedUtc') = 'VARCHAR' THEN json_extract_string(body, '$.generatedUtc') END AS generated_utc,
+       CASE WHEN json_type(body, '$.changedArtifacts') = 'ARRAY' THEN CAST(json_array_length(body, '$.changedArtifacts') AS INTEGER) WHEN json_type(body, '$.changedArtifacts') = 'NULL' THEN -1 END AS n_changed_artifacts,
+       CASE WHEN json_type(body, '$.jobs') = 'ARRAY' THEN CAST(json_array_length(body, '$.jobs') AS INTEGER) WHEN json_type(body, '$.jobs') = 'NULL' THEN -1 END AS n_jobs,
+       CASE WHEN json_type(body, '$.errors') = 'ARRAY' THEN CAST(json_array_length(body, '$.errors') AS INTEGER) WHEN json_type(body, '$.errors') = 'NULL' THEN -1 END AS n_errors,
+       CASE WHEN json_type(body, '$.recoveryActions') = 'ARRAY' THEN CAST(json_array_length(body, '$.recoveryActions') AS INTEGER) WHEN json_type(body, '$.recoveryActions') = 'NULL' THEN -1 END AS n_recovery_actions,
+       CASE WHEN json_type(body, '$.smokeTests') = 'ARRAY' THEN CAST(json_array_length(body, '$.smokeTests') AS INTEGER) WHEN json_type(body, '$.smokeTests') = 'NULL' THEN -1 END AS n_smoke_tests,
+       CASE WHEN json_type(body, '$.unsupportedClaims') = 'ARRAY' THEN CAST(json_array_length(body, '$.unsupportedClaims') AS INTEGER) WHEN json_type(body, '$.unsupportedClaims') = 'NULL' THEN -1 END AS n_unsupported_claims,
+       CASE WHEN json_type(body, '$.reconciliation') IS NULL THEN 'absent'
+            WHEN json_type(body, '$.reconciliation') = 'NULL' THEN 'null' ELSE 'present' END AS has_reconciliation
+FROM (""" + EVIDENCE_PACKAGES_SQL + """)
+"""

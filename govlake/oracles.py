@@ -9,6 +9,7 @@ from __future__ import annotations
 from govlake.operators.evidence import (
     APPLY_VERDICT_LABELS_SQL,
     EXTRACT_VERDICTS_SQL,
+    INGEST_EVIDENCE_SQL,
     LINK_RECOVERIES_SQL,
     SCOPE_VIOLATIONS_SQL,
     VERIFY_READBACK_SQL,
@@ -123,6 +124,7 @@ ORACLE_SQL = {
     "link_recoveries": LINK_RECOVERIES_SQL,
     "label_log_ingest": LABEL_LOG_INGEST_SQL,
     "scope_violations": SCOPE_VIOLATIONS_SQL,
+    "ingest_evidence": INGEST_EVIDENCE_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,
