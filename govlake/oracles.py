@@ -67,6 +67,7 @@ from govlake.operators.tickets import (
     TICKET_STAGES_SQL,
 )
 from govlake.plans.audits import RECONCILIATION_JOB_SQL, RUN_OUTCOME_AUDIT_SQL
+from govlake.plans.dispatch import DEVELOPER_DISPATCH_PLAN_SQL, REVIEWER_DISPATCH_PLAN_SQL
 from govlake.plans.privacy_gate import PRIVACY_GATE_JOB_SQL
 from govlake.plans.sanitize import SANITIZE_PUBLISH_SQL
 from govlake.sources.label_events import LABEL_LOG_INGEST_SQL
@@ -125,6 +126,8 @@ ORACLE_SQL = {
     "label_log_ingest": LABEL_LOG_INGEST_SQL,
     "scope_violations": SCOPE_VIOLATIONS_SQL,
     "ingest_evidence": INGEST_EVIDENCE_SQL,
+    "developer_dispatch_plan": DEVELOPER_DISPATCH_PLAN_SQL,
+    "reviewer_dispatch_plan": REVIEWER_DISPATCH_PLAN_SQL,
     "scan_patterns": SCAN_PATTERNS_SQL,
     "distinct_findings": DISTINCT_FINDINGS_SQL,
     "privacy_gate": PRIVACY_GATE_SQL,
