@@ -107,3 +107,28 @@ def test_redacted_parameters(spark):
 def test_run_log_has_expected_columns(spark, sf001):
     cols = pq.read_schema(f"{sf001}/run_log.parquet").names
     assert {"run_id", "ts", "status"} <= set(cols)
+
+
+def test_overlaps_with_very_long_runs(spark):
+    # Made-up runs: one scope holds most of them, one run lasts about three
+    # years, some start at the same instant, some never finish.
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    start = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(400):
+        scope = "hot" if rng.random() < 0.7 else rng.choice(["a", "b"])
+        sub = start + dt.timedelta(seconds=rng.choice([0, 60, 60, 3600]) * rng.randint(0, 200))
+        kind = rng.random()
+        if kind < 0.1:
+            comp = None
+        elif kind < 0.12:
+            comp = sub + dt.timedelta(days=1000)
+        else:
+            comp = sub + dt.timedelta(seconds=rng.randint(1, 7200))
+        rows.append({"run_id": f"r{i:04d}", "scope": scope, "submitted_at": sub, "completed_at": comp})
+    outcomes = spark.createDataFrame(rows, "run_id string, scope string, submitted_at timestamp, completed_at timestamp")
+    got = {r.run_id: (r.other_runs, r.first_other) for r in runs.overlapping_runs(outcomes, fanout=4).collect()}
+    assert got == brute_overlaps(rows)
