@@ -35,7 +35,9 @@ def _compare(spark, tables_dir, name):
     want_rel = con.sql(ORACLE_SQL[name])
     cols = want_rel.columns
     want = sorted((tuple(normal(x) for x in row) for row in want_rel.fetchall()), key=repr)
-    got_df = getattr(jobs, name)(spark, tables_dir).select(*cols)
+    job_df = getattr(jobs, name)(spark, tables_dir)
+    assert job_df.columns == cols
+    got_df = job_df.select(*cols)
     got = sorted((tuple(normal(x) for x in row) for row in got_df.collect()), key=repr)
     assert got == want
 
