@@ -571,14 +571,42 @@ def _elements(docs: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _differing_values(tests: DataFrame, left: Column, right: Column) -> DataFrame:
+    """(doc_id, pos) of tests whose two JSON values differ.
+
+    Both values are walked into nodes keyed by path; a node is its kind plus,
+    for a leaf, its value (numbers as doubles, so 1 and 1.0 agree at any
+    depth).  Two values are equal exactly when every path has the same node on
+    both sides: arrays compare in order, objects by member names.
+    """
+    sides = tests.select("doc_id", "pos", F.lit("l").alias("side"), left.alias("jv")).unionByName(
+        tests.select("doc_id", "pos", F.lit("r").alias("side"), right.alias("jv"))
+    )
+    nodes = json_nodes(sides, ["doc_id", "pos", "side"], "jv")
+    k = json_kind(F.col("v"))
+    node = F.struct(
+        k.alias("kind"),
+        F.when(k == "number", as_number(F.col("v"))).alias("num"),
+        F.when(k.isin("string", "boolean"), as_text(F.col("v"))).alias("text"),
+    )
+    keyed = nodes.select("doc_id", "pos", "side", "path", node.alias("node"))
+    lhs = keyed.where(F.col("side") == "l").select("doc_id", "pos", "path", F.col("node").alias("ln"))
+    rhs = keyed.where(F.col("side") == "r").select("doc_id", "pos", "path", F.col("node").alias("rn"))
+    return (
+        lhs.join(rhs, ["doc_id", "pos", "path"], "full_outer")
+        .where(~F.col("ln").eqNullSafe(F.col("rn")))
+        .select("doc_id", "pos")
+        .distinct()
+    )
+
+
 def check_smoke_tests(docs: DataFrame) -> DataFrame:
     tests = _elements(docs, "smokeTests")
     e = F.col("e")
     expected, actual = member(e, "expected"), member(e, "actual")
-    ek, ak = json_kind(expected), json_kind(actual)
-    same_number = (ek == "number") & (ak == "number") & (as_number(expected) == as_number(actual))
-    same_other = (ek == ak) & (ek != "number") & (F.to_json(expected) == F.to_json(actual))
-    equal = expected.isNotNull() & actual.isNotNull() & F.coalesce(same_number | same_other, F.lit(False))
+    differing = _differing_values(tests, expected, actual).withColumn("_differs", F.lit(True))
+    tests = tests.join(differing, ["doc_id", "pos"], "left")
+    equal = expected.isNotNull() & actual.isNotNull() & F.col("_differs").isNull()
     recomputed = F.when(equal, F.lit("pass")).otherwise(F.lit("fail"))
     verdict = as_string(member(e, "verdict"))
     source = as_string(member(e, "expectedSource"))
