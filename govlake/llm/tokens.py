@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,12 @@ _RARE_SPACE = [bytes([c]) for c in range(0x1C, 0x20)] + [
 ]
 
 
+#: How byte-level tokenizers write bytes as characters: printable ones stand for themselves, the others follow from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(_OTHERS)}
+
+
 @dataclass
 class Ids:
     """Ids of a batch in order; those of text ``i`` are ``ids[bounds[i] : bounds[i + 1]]``."""
@@ -53,6 +60,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self._forget()
 
     def _forget(self) -> None:
@@ -64,6 +72,16 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        """As ``encode``; letters with at most a space before them are one run to the model, which takes them directly."""
+        texts = [p.decode() for p in pieces]
+        plain = [self.byte_level and t.removeprefix(" ").isalpha() for t in texts]
+        others = iter(self.encode([t for t, p in zip(texts, plain) if not p]))
+        run, space = self.tokenizer.model.tokenize, chr(_BYTE_CHARACTERS[0x20])
+        # Of ASCII letters and spaces, only the space is written in another way.
+        written = (t.replace(" ", space) if t.isascii() else b.decode("latin-1").translate(_BYTE_CHARACTERS) for b, t in zip(pieces, texts))
+        return [[x.id for x in run(w)] if p else next(others) for w, p in zip(written, plain)]
+
     def encode_batch(self, column: pa.Array, end: int) -> Ids:
         """Ids of every text, each followed by the id ``end``; null is empty."""
         data, bounds = W.text_bytes(column)
@@ -138,13 +156,13 @@ class Encoder:
         codes, distinct = pd.factorize(W.hash_spans(data, start, stop))
         if self.used + len(distinct) > MOST_PIECES:
             self._forget()
-        number = np.fromiter((self.known.get(x, -1) for x in distinct.tolist()), np.int64, len(distinct))
+        number = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(number < 0)
         if len(new):
             place = np.zeros(len(distinct), np.int64)
             place[codes[::-1]] = np.arange(len(codes))[::-1]
             place = place[new]
-            ids = self.encode([data[a:b].tobytes().decode() for a, b in zip(start[place].tolist(), stop[place].tolist())])
+            ids = self.encode_pieces([data[a:b].tobytes() for a, b in zip(start[place].tolist(), stop[place].tolist())])
             number[new] = self._add(distinct[new].tolist(), ids)
         return number[codes]
 
