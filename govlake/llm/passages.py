@@ -89,7 +89,7 @@ def _runs(batches: Iterable[pa.RecordBatch], run: int, seed: int, buckets: int)
         words = W.split_words(data, bounds)
         hashes, owner = W.hash_spans(data, words.start, words.end), words.owner
         anchor, at = _anchors(hashes, owner, run, seed)
-        known = [np.frombuffer(b"".join(x), "<u8") for x in batch["shared"].to_pylist()]
+        known = [np.frombuffer(x, "<u8") for x in batch["shared"].to_pylist()]
         salt = np.arange(batch.num_rows, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         own = np.concatenate([k + s for k, s in zip(known, salt)]) if known else np.zeros(0, np.uint64)
         near = pd.Series(anchor + salt[owner[at]]).isin(own).to_numpy() if len(at) else np.zeros(0, bool)
@@ -100,8 +100,8 @@ def _runs(batches: Iterable[pa.RecordBatch], run: int, seed: int, buckets: int)
         yield _packed(runs, docs, first - words.bounds[owner[first]], docs > least, buckets)
 
 
-def _matches(batches: Iterable[pa.RecordBatch], settle: Callable[[np.ndarray, np.ndarray], np.ndarray], places: bool) -> Iterator[pa.RecordBatch]:
-    """Bring equal keys of a bucket together; per document, those that are known or that ``settle`` picks."""
+def _matches(batches: Iterable[pa.RecordBatch], settle: Callable[[np.ndarray, np.ndarray], np.ndarray], places: bool, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Bring equal keys of a bucket together, and send those that are known or that ``settle`` picks back to their documents."""
     for table in whole_groups(batches, ["bucket"]):
         for part in _by_bucket(table):
             keys, docs, at = (np.frombuffer(b"".join(part[c].to_pylist()), t) for c, t in (("keys", "<u8"), ("docs", "<i8"), ("places", "<i4")))
@@ -111,6 +111,19 @@ def _matches(batches: Iterable[pa.RecordBatch], settle: Callable[[np.ndarray, np
             if len(open_):
                 hit[open_] = settle(keys[open_], docs[open_])
             docs, value = docs[hit], (at if places else keys)[hit]
+            home = (W.mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(home, kind="stable")
+            home, docs, value = home[order], docs[order], value[order]
+            cuts = [0, *(np.flatnonzero(np.diff(home)) + 1).tolist(), len(home)] if len(home) else [0]
+            columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (docs, value)]
+            yield pa.RecordBatch.from_arrays([pa.array(home[cuts[:-1]]), *columns], ["bucket", "docs", "found"])
+
+
+def _by_document(batches: Iterable[pa.RecordBatch], places: bool) -> Iterator[pa.RecordBatch]:
+    """One row per document with all that was found for it."""
+    for table in whole_groups(batches, ["bucket"]):
+        for part in _by_bucket(table):
+            docs, value = (np.frombuffer(b"".join(part[c].to_pylist()), t) for c, t in (("docs", "<i8"), ("found", "<i4" if places else "<u8")))
             order = np.argsort(docs, kind="stable")
             docs, value = docs[order], value[order]
             cuts = [0, *(np.flatnonzero(np.diff(docs)) + 1).tolist(), len(docs)] if len(docs) else [0]
@@ -141,7 +154,7 @@ def _cut(batches: Iterable[pa.RecordBatch], run: int, with_text: bool) -> Iterat
             words = (text or b"").split()  # bytes split at space and 0x09 to 0x0D
             kept = words
             if found:
-                kept = list(compress(words, ~W.covered(np.unique(np.frombuffer(b"".join(found), "<i4")), run, len(words))))
+                kept = list(compress(words, ~W.covered(np.unique(np.frombuffer(found, "<i4")), run, len(words))))
             joined = b" ".join(kept)
             rows.append((doc, len(words), len(words) - len(kept), sha256(joined).hexdigest(), joined.decode() if with_text else None))
         types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
@@ -163,8 +176,8 @@ def remove_repeats(docs: DataFrame, run: int = RUN_WORDS, seed: int = SEED_WORDS
 
     def joined(rows: DataFrame, settle: Callable, places: bool) -> DataFrame:
         dealt = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-        found = map_batches(dealt, partial(_matches, settle=settle, places=places), "id long, found binary")
-        return found.groupBy("id").agg(F.collect_list("found").alias("found"))
+        found = map_batches(dealt, partial(_matches, settle=settle, places=places, buckets=buckets), "bucket int, docs binary, found binary")
+        return map_batches(found.repartition(buckets, "bucket").sortWithinPartitions("bucket"), partial(_by_document, places=places), "id long, found binary")
 
     named = docs.filter("doc_id is not null")
     seeds = joined(map_batches(named, partial(_seeds, run=run, seed=seed, buckets=buckets), PACKED), _shared, False)
