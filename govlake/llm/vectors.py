@@ -64,20 +64,26 @@ def _matrix(column: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.
     return values[good] / norm[good, None], np.array(at, np.int64)[good]
 
 
+def _keys_per_rotation(width: int) -> int:
+    """Narrow vectors have fewer bits to cut into keys, so they take more rotations."""
+    return min(TABLES, max(1, width // KEY_BITS))
+
+
 CODED = "vec_id long, label long, low long, high long, codes binary, unit binary"
 
 
 def _code(batches: Iterable[pa.RecordBatch], mean: np.ndarray, rotations: np.ndarray) -> Iterator[pa.RecordBatch]:
-    per_rotation = TABLES
+    per_rotation = _keys_per_rotation(len(mean))
     for batch in batches:
         unit, at = _matrix(batch["embedding"], len(mean))
         codes = []
         for turn in rotations:
             bits = ((unit - mean) @ turn >= 0)[:, : KEY_BITS * per_rotation]
-            keys = bits.reshape(len(unit), -1, KEY_BITS) @ (1 << np.arange(KEY_BITS))
+            bits = np.pad(bits, ((0, 0), (0, KEY_BITS * per_rotation - bits.shape[1])))
+            keys = bits.reshape(len(unit), per_rotation, KEY_BITS) @ (1 << np.arange(KEY_BITS))
             codes.append(keys)
-        codes = np.concatenate(codes, axis=1).astype("<u2")
-        raw = (unit + 0.0).view(np.uint64).reshape(len(unit), -1)
+        codes = np.concatenate(codes, axis=1)[:, : ROTATIONS * TABLES].astype("<u2")
+        raw = (unit + 0.0).view(np.uint64)
         place = np.arange(raw.shape[1], dtype=np.uint64)
         low, high = (W.mix(raw + W.mix(place + np.uint64(k))).sum(axis=1, dtype=np.uint64).view(np.int64) for k in (1, 1 << 40))
         taken = batch.take(pa.array(at))
@@ -143,7 +149,7 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, block: int = B
     sample, _ = _matrix(pa.array([r[0] for r in usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()], pa.list_(pa.float64())))
     if not len(sample):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    mean, rotations = learn_rotations(sample)
+    mean, rotations = learn_rotations(sample, -(-ROTATIONS * TABLES // _keys_per_rotation(sample.shape[1])))
     coded = stored(map_batches(usable, partial(_code, mean=mean, rotations=rotations), CODED), "codes")
 
     same = ["label", "low", "high"]
