@@ -320,7 +320,7 @@ def validate_contract(docs: DataFrame, schema: dict | None = None, nodes: DataFr
     s = as_string(v)
     string_arg = F.try_variant_get(F.parse_json(arg), "$", "string")
     number_arg = F.try_variant_get(F.parse_json(arg), "$", "double")
-    fmt_ok = s.rlike(DATE_TIME_SHAPE) & F.try_to_timestamp(s).isNotNull()
+    fmt_ok = s.rlike(DATE_TIME_SHAPE) & F.try_to_timestamp(F.upper(s)).isNotNull()
     single = F.array(F.col("path"))
     bad_paths = (
         F.when(kw == "type", F.when(~type_ok, single))
@@ -662,7 +662,8 @@ def verify_readback(docs: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     observed = outcomes.select("run_id", F.col("status").alias("observed_status"))
     joined = recorded.join(observed, "run_id", "left")
-    exists = F.col("observed_status").isNotNull()
+    # A run that was only submitted, or has no terminal event, has no outcome to compare with.
+    exists = F.coalesce(~F.lower("observed_status").isin("unknown", "pending"), F.lit(False))
     same = F.lower("observed_status") == F.lower("recorded_status")
     status = (
         F.when(exists & ~F.coalesce(same, F.lit(False)), F.lit("contradicted"))
@@ -765,7 +766,7 @@ def review_verdicts(
 
 # Written reviews -----------------------------------------------------------
 
-MARKER = r"(?m)^[ *]*Final result[ *]*:(.*)$"
+MARKER = r"(?m)^[ *]*Final result\**:(.*)$"
 
 
 def extract_verdicts(reviews: DataFrame) -> DataFrame:
@@ -893,8 +894,8 @@ rec AS (
 ),
 o AS (""" + JOB_OUTCOMES_SQL + """)
 SELECT rec.doc_id, rec.pos, rec.run_id, rec.recorded_status, o.status AS observed_status,
-       CASE WHEN o.status IS NOT NULL AND lower(o.status) IS DISTINCT FROM lower(rec.recorded_status) THEN 'contradicted'
-            WHEN o.status IS NOT NULL AND rec.read_back THEN 'verified'
+       CASE WHEN lower(o.status) NOT IN ('unknown', 'pending') AND lower(o.status) IS DISTINCT FROM lower(rec.recorded_status) THEN 'contradicted'
+            WHEN lower(o.status) NOT IN ('unknown', 'pending') AND rec.read_back THEN 'verified'
             ELSE 'unverified' END AS status
 FROM rec LEFT JOIN o ON o.run_id = rec.run_id
 """

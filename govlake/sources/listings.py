@@ -84,7 +84,8 @@ def ingest_listings(payloads: DataFrame, keep_fetched_at: bool = False) -> DataF
         "number": _get(e, "number", "bigint"),
         "title": _get(e, "title", "string"),
         "labels": names,
-        "created_at": F.try_to_timestamp(_get(e, "createdAt", "string")),
+        # A time without a date would be read as a time of today.
+        "created_at": F.when(_get(e, "createdAt", "string").rlike(r"^\s*\d{4}-"), F.try_to_timestamp(_get(e, "createdAt", "string"))),
         "url": _get(e, "url", "string"),
         "is_open": F.when(is_pull, F.lit(True)).otherwise(
             F.coalesce(F.upper(_get(e, "state", "string")) == "OPEN", F.lit(False))
