@@ -9,6 +9,7 @@ absent (a laptop, a unit test) does this module pick a private folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -41,11 +42,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and side outputs.
 
-    Read from ``spark.checkpoint.dir``; set to a private folder only when the
-    session has none (local runs and tests).
+    Read from ``spark.checkpoint.dir``. Where that is unset, a session on one
+    machine gets a private folder; on a cluster, whose executors could not see
+    that folder, this is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="govlake-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
