@@ -2,9 +2,11 @@
 
 Lines are compared as sets of words. The words of each line are put in order of
 rarity over the whole corpus; two sets that are similar enough share a word
-among their rarest few (prefix filter). Pairs that meet there are dropped if
-their sizes differ too much, or if the words still to come, or the differing
-bits of two small signatures, rule the similarity out. All others are verified.
+among their rarest few (prefix filter). Pairs that meet there are ruled out if
+their sizes differ too much, or by the words still to come, or by the differing
+bits of two small signatures. Sets that the other pairs hold together form a
+cluster. The true similarities are computed inside clusters, and only the sets
+that resemble an earlier one come out, so no list of pairs ever arises.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.llm import words as W
+from govlake.llm.components import connected_components
 from govlake.llm.tables import map_batches, stored, whole_groups
 
 #: Least Jaccard similarity, in percent.
@@ -28,6 +31,8 @@ PERCENT = 80
 LEAST_WORDS = 5
 #: Counters for word frequencies. Rare words may share one, which costs speed, never a match.
 COUNTERS, PARTS = 1 << 20, 64
+#: Words of the candidate lines that one task compares with as many others.
+BLOCK_WORDS = 2_000_000
 
 
 def _line_words(column: pa.Array, least: int) -> tuple[np.ndarray, ...]:
@@ -88,7 +93,7 @@ def _frequencies(listed: DataFrame) -> np.ndarray:
     return np.minimum(out.ravel(), (1 << 32) - 1).astype(np.uint32)
 
 
-POSTING = np.dtype([("word", "<u4"), ("set", "<u8"), ("bits", "<u8"), ("size", "<u4"), ("place", "<u4")])
+POSTING = np.dtype([("word", "<u4"), ("set", "<u8"), ("low", "<u8"), ("high", "<u8"), ("size", "<u4"), ("place", "<u4")])
 
 
 def _post(batches: Iterable[pa.RecordBatch], counts: Broadcast, percent: int, least: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -106,12 +111,12 @@ def _post(batches: Iterable[pa.RecordBatch], counts: Broadcast, percent: int, le
         hashes, line = hashes[order], line[order]
         first = np.searchsorted(line, line)
         place, size = np.arange(len(line)) - first, np.bincount(line)[line]
-        bit = np.uint64(1) << (hashes >> np.uint64(58))
+        bit, half = np.uint64(1) << (hashes >> np.uint64(58)), (hashes >> np.uint64(57)) & np.uint64(1)
         starts = np.flatnonzero(place == 0)
-        bits = np.repeat(np.bitwise_xor.reduceat(bit, starts), size[starts])
+        low, high = (np.repeat(np.bitwise_xor.reduceat(bit * own, starts), size[starts]) for own in (half, half ^ np.uint64(1)))
         rare = place <= size - -(-percent * size // 100)
         rows = np.zeros(int(rare.sum()), POSTING)
-        for name, values in (("word", hashes & np.uint64(0xFFFFFFFF)), ("set", sets[line]), ("bits", bits), ("size", size), ("place", place)):
+        for name, values in (("word", hashes & np.uint64(0xFFFFFFFF)), ("set", sets[line]), ("low", low), ("high", high), ("size", size), ("place", place)):
             rows[name] = values[rare]
         bucket = (hashes[rare] >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket.astype(np.int32), kind="stable")
@@ -136,7 +141,7 @@ def _unpack(packed: list[bytes]) -> np.ndarray:
 
 
 def _meet(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets that share a rare word and that no filter rules out."""
+    """Links that hold together all sets that share a rare word and that no filter rules out."""
     for table in whole_groups(batches, ["bucket"]):
         bucket = table["bucket"].to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
@@ -145,22 +150,62 @@ def _meet(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Record
             rows = rows[pd.Series(rows["word"].copy()).duplicated(keep=False).to_numpy()]
             rows = rows[~pd.Series(rows["set"] + rows["word"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).duplicated().to_numpy()]
             rows = rows[np.lexsort((rows["set"], rows["size"], rows["word"]))]
-            word, size, place = rows["word"].copy(), rows["size"].astype(np.int64), rows["place"].astype(np.int64)
-            left, shift = np.arange(len(rows)), 1
-            while len(left := left[left + shift < len(rows)]):
-                right = left + shift
-                # Sizes grow within a word, so a pair that is too uneven ends the search for its smaller set.
-                near = (word[left] == word[right]) & (100 * size[left] >= percent * size[right])
-                left, right = left[near], right[near]
-                both = size[left] + size[right]
-                common = -(-percent * both // (100 + percent))
-                most = np.minimum(place[left], place[right]) + np.minimum(size[left] - place[left], size[right] - place[right])
-                apart = np.bitwise_count(rows["bits"][left] ^ rows["bits"][right])
-                good = (most >= common) & (apart <= both - 2 * common)
-                if good.any():
-                    pair = np.sort(np.stack([rows["set"][left[good]], rows["set"][right[good]]]).view(np.int64), axis=0)
-                    yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
-                shift += 1
+            if len(rows):
+                sets = rows["set"].copy().view(np.int64)
+                one, other = _held_together(rows, sets, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(sets[one]), pa.array(sets[other])], ["a", "b"])
+
+
+def _held_together(rows: np.ndarray, sets: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Pairs of rows that span every group of possibly similar sets; at most one pair for each set.
+
+    Compares each row with the next, then the next but one, and so on within
+    its word. Sets that hang together already need no comparison, and a row
+    drops out once only such sets are left after it.
+    """
+    word, size, place, low, high = (rows[name].copy() for name in ("word", "size", "place", "low", "high"))
+    size, place = size.astype(np.int64), place.astype(np.int64)
+    last = np.searchsorted(word, word, "right") - 1
+    node, distinct = pd.factorize(sets)
+    root = np.arange(len(distinct))
+    one, other = [], []
+
+    def top(k: int) -> int:
+        while root[k] != k:
+            root[k] = root[root[k]]
+            k = root[k]
+        return k
+
+    group = node
+    left, shift = np.flatnonzero(last > np.arange(len(rows))), 1
+    while len(left):
+        right = left + shift
+        # Sizes grow within a word, so a pair that is too uneven ends the search for its smaller set.
+        near = (right <= last[left]) & (100 * size[left] >= percent * size[np.minimum(right, len(rows) - 1)])
+        left, right = left[near], right[near]
+        apart = group[left] != group[right]
+        a, b = left[apart], right[apart]
+        both = size[a] + size[b]
+        common = -(-percent * both // (100 + percent))
+        most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+        differ = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+        good = (most >= common) & (differ <= both - 2 * common)
+        for x, y in zip(a[good].tolist(), b[good].tolist()):
+            p, q = top(node[x]), top(node[y])
+            if p != q:
+                root[max(p, q)] = min(p, q)
+                one.append(x)
+                other.append(y)
+        if shift & (shift - 1) == 0 or shift % 64 == 0:
+            while (root[root] != root).any():
+                root = root[root]
+            group = root[node]
+            final = group[last]
+            strange = np.where(group != final, np.arange(len(rows)), -1)
+            strange = np.maximum.accumulate(strange)[last]
+            left = left[(group[left] != final[left]) | (strange[left] > left + shift)]
+        shift += 1
+    return one, other
 
 
 def _sets(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -175,24 +220,52 @@ def _sets(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(sets[at]), pa.array([np.sort(hashes[bounds[k] : bounds[k + 1]]).tobytes() for k in at], pa.binary())], ["line_set", "words"])
 
 
-def _verify(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        good = []
-        for one, other in zip(batch["words"].to_pylist(), batch["other_words"].to_pylist()):
-            one, other = np.frombuffer(one, "<u8"), np.frombuffer(other, "<u8")
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            good.append(100 * common >= percent * (len(one) + len(other) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def _resemble_earlier(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The sets that are similar to an earlier one of their group; rows come in order of first appearance."""
+    group = ["cluster", "one", "two"]
+    for table in whole_groups(batches, group):
+        batch = table.combine_chunks().to_batches()[0]
+        changed = np.zeros(batch.num_rows, bool)
+        for c in group:
+            value = batch[c].to_numpy()
+            changed[1:] |= value[1:] != value[:-1]
+        cuts = [0, *np.flatnonzero(changed).tolist(), batch.num_rows]
+        found = np.concatenate([_similar_before(batch["words"].slice(a, b - a).to_pylist(), percent) for a, b in zip(cuts, cuts[1:])])
+        yield pa.RecordBatch.from_arrays([batch["line_set"].filter(pa.array(found))], ["line_set"])
+
+
+def _similar_before(sets: list[bytes], percent: int) -> np.ndarray:
+    """For each set of word hashes, whether an earlier one is similar to it.
+
+    An index from words to sets counts the words that one set shares with all
+    others at once. A set that an earlier look-up has found needs none itself.
+    """
+    size = np.array([len(x) // 8 for x in sets])
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    code, distinct = pd.factorize(np.frombuffer(b"".join(sets), "<u8"))
+    order = np.argsort(code, kind="stable")
+    holder = np.repeat(np.arange(len(size)), size)[order]
+    begin = np.searchsorted(code[order], np.arange(len(distinct) + 1))
+    found = np.zeros(len(size), bool)
+    for k in range(len(size)):
+        if found[k]:
+            continue
+        common = np.bincount(np.concatenate([holder[begin[c] : begin[c + 1]] for c in code[bounds[k] : bounds[k + 1]]]), minlength=len(size))
+        similar = np.flatnonzero(100 * common >= percent * (size[k] + size - common))
+        found[similar[similar > k]] = True
+        found[k] = similar[0] < k
+    return found
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, n_lines, removed``: for each document with a longer line, how many it has, and which lines to remove.
 
     A line is removed if an earlier one, by document id and then by place,
     shares ``percent`` of the union of their words; earlier lines count even if
     they are removed themselves. Only lines of ``least_words`` distinct words
     are counted and compared. Lines are numbered from 0. Null texts and rows
-    without an id have no lines. Equal lines are compared once for all copies.
+    without an id have no lines. Equal lines are compared once for all copies,
+    and large clusters are cut into blocks that are compared pair by pair.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null and text is not null")
     spark = docs.sparkSession
@@ -200,23 +273,25 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = L
     counts = spark.sparkContext.broadcast(_frequencies(listed))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     posted = map_batches(docs, partial(_post, counts=counts, percent=percent, least=least_words, buckets=buckets), "bucket int, postings binary")
-    pairs = map_batches(posted.repartition(buckets, "bucket").sortWithinPartitions("bucket"), partial(_meet, percent=percent), "a long, b long")
-    pairs = stored(pairs.distinct(), "line_pairs")
+    links = map_batches(posted.repartition(buckets, "bucket").sortWithinPartitions("bucket"), partial(_meet, percent=percent), "a long, b long")
+    clusters = connected_components(links).select(F.col("id").alias("line_set"), F.col("component").alias("cluster"))
 
     lines = listed.filter("doc_id is not null").select("doc_id", "line", "line_set")
-    firsts = lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    asked = pairs.select(F.col("a").alias("line_set")).union(pairs.select("b")).distinct().join(firsts, "line_set")
-    asked = asked.groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_list("first.line").alias("lines"))
-    sets = map_batches(docs.join(asked, F.col("doc_id") == F.col("_id")).select("text", "lines"), partial(_sets, least=least_words), "line_set long, words binary")
-    sets = stored(sets.dropDuplicates(["line_set"]), "line_words")
-    both = pairs.join(sets, F.col("a") == F.col("line_set")).select("a", "b", "words").join(sets.withColumnRenamed("words", "other_words"), F.col("b") == F.col("line_set"))
-    links = map_batches(both.select("a", "b", "words", "other_words"), partial(_verify, percent=percent), "a long, b long")
-
-    both_ways = links.withColumn("end", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).select("end.*")
-    near = both_ways.join(firsts, F.col("b") == F.col("line_set")).groupBy(F.col("a").alias("line_set")).agg(F.min("first").alias("near"))
-    earliest = firsts.join(near, "line_set", "left").select("line_set", F.least("first", "near").alias("earliest"))
-    repeat = F.struct("doc_id", "line") > F.col("earliest")
-    judged = lines.join(earliest, "line_set").select("doc_id", F.when(repeat, F.col("line")).alias("repeat"))
+    firsts = stored(lines.groupBy("line_set").agg(F.min(F.struct("doc_id", "line")).alias("first")).join(clusters, "line_set", "left"), "line_sets")
+    asked = firsts.filter("cluster is not null").groupBy(F.col("first.doc_id").alias("_id")).agg(F.collect_list("first.line").alias("lines"))
+    words = map_batches(docs.join(asked, F.col("doc_id") == F.col("_id")).select("text", "lines"), partial(_sets, least=least_words), "line_set long, words binary")
+    members = stored(words.join(firsts, "line_set").dropDuplicates(["line_set"]), "line_words")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum(F.length("words")) / (8 * block_words)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("line_set"), F.col("blocks")).cast("int")
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("own")))
+    placed = members.join(blocks, "cluster").withColumn("own", own).withColumn("other", F.explode(other))
+    placed = placed.select("line_set", "first", "words", "cluster", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    group = ["cluster", "one", "two"]
+    placed = placed.repartition(*group).sortWithinPartitions(*group, "first").drop("first")
+    near = map_batches(placed, partial(_resemble_earlier, percent=percent), "line_set long").distinct().withColumn("near", F.lit(True))
+
+    repeat = F.col("near").isNotNull() | (F.struct("doc_id", "line") > F.col("first"))
+    judged = lines.join(firsts.join(near, "line_set", "left"), "line_set").select("doc_id", F.when(repeat, F.col("line")).alias("repeat"))
     return judged.groupBy("doc_id").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list("repeat")).alias("removed"))
 
 

@@ -112,7 +112,8 @@ def test_near_copies_against_all_pairs(docs, texts, block):
     assert found == {k: (len(s), component[k]) for k, s in sets.items()}
 
 
-def test_lines_against_all_pairs(docs, texts):
+@pytest.mark.parametrize("block", [lines.BLOCK_WORDS, 300])
+def test_lines_against_all_pairs(docs, texts, block):
     earlier, expected = [], {}
     for k in sorted(texts):
         for n, line in enumerate((texts[k] or "").split("\n")):
@@ -120,7 +121,7 @@ def test_lines_against_all_pairs(docs, texts):
             if len(own) >= 5:
                 expected.setdefault(k, []).extend([n] if any(100 * len(own & s) >= 80 * len(own | s) for s in earlier) else [])
                 earlier.append(own)
-    assert {r.doc_id: r.removed for r in lines.repeated_lines(docs).collect()} == expected
+    assert {r.doc_id: r.removed for r in lines.repeated_lines(docs, block_words=block).collect()} == expected
     assert lines.without_repeated_lines(docs).count() == len(texts)
 
 
