@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path. Links in either direction, repeated
     links and links to oneself are fine; nulls are ignored.
     """
-    links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    # Every step reads its links several times, so what finds them runs once, here.
+    links = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
