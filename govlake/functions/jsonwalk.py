@@ -8,55 +8,101 @@ number of nodes and every document is walked where it lives.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 
 def json_nodes(
     docs: DataFrame,
     key_cols: list[str],
     variant_col: str,
-    skip_members: tuple[str, ...] = (),
-    hide_members: tuple[str, ...] = (),
 ) -> DataFrame:
     """All nodes of the variant documents in ``variant_col``.
 
     Output: the key columns, ``path`` ($ then .name and [index] steps),
-    ``gpath`` (the same with [*] for every index), ``key`` (member name, null
-    for array elements and the root), ``depth``, ``hidden`` (the node is, or
-    lies under, a member named in ``hide_members``) and ``v`` (the node).
-    Members named in ``skip_members`` are not visited, nor anything below them.
+    ``gpath`` (the same with [*] for every index) and ``v`` (the node).
     """
     spark = docs.sparkSession
+    # The limits guard against endless recursion; a walk ends with its documents, however many or deep.
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     view = f"json_docs_{uuid.uuid4().hex}"
     docs.select(*key_cols, F.col(variant_col).alias("_v")).where(F.col("_v").isNotNull()).createOrReplaceTempView(view)
     keys = ", ".join(f"`{k}`" for k in key_cols)
     nkeys = ", ".join(f"n.`{k}`" for k in key_cols)
-    skip = ""
-    if skip_members:
-        listed = ", ".join("'" + m.replace("'", "''") + "'" for m in skip_members)
-        skip = f"AND (e.key IS NULL OR e.key NOT IN ({listed}))"
-    hidden = "FALSE"
-    if hide_members:
-        listed = ", ".join("'" + m.replace("'", "''") + "'" for m in hide_members)
-        hidden = f"COALESCE(e.key IN ({listed}), FALSE)"
     query = f"""
-    WITH RECURSIVE nodes({keys}, path, gpath, key, depth, hidden, v) AS (
-      SELECT {keys}, '$', '$', CAST(NULL AS STRING), 0, FALSE, _v FROM {view}
+    WITH RECURSIVE nodes({keys}, path, gpath, v) AS (
+      SELECT {keys}, '$', '$', _v FROM {view}
       UNION ALL
       SELECT {nkeys},
              CASE WHEN e.key IS NULL THEN concat(n.path, '[', e.pos, ']') ELSE concat(n.path, '.', e.key) END,
              CASE WHEN e.key IS NULL THEN concat(n.gpath, '[*]') ELSE concat(n.gpath, '.', e.key) END,
-             e.key, n.depth + 1, n.hidden OR {hidden}, e.value
+             e.value
       FROM nodes n, LATERAL variant_explode(n.v) e
-      WHERE e.value IS NOT NULL {skip}
+      WHERE e.value IS NOT NULL
     )
     SELECT * FROM nodes
     """
     return spark.sql(query)
 
 
+def json_members(docs: DataFrame, key_cols: list[str], text_col: str, skip_members: tuple[str, ...] = ()) -> DataFrame:
+    """All members and string elements of JSON texts, in one pass over each text.
+
+    Output: the key columns, ``path``, ``key`` (null for elements and the
+    root) and ``value`` (the string, null for other kinds of value). Spark's
+    own JSON types keep one of several members with the same name or reject
+    the document; here every occurrence is a row. Texts that are null, not
+    JSON or nested more than some ten thousand levels deep give no rows.
+    Members named in ``skip_members`` are not visited, nor anything below them.
+    """
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import json
+
+        import pyarrow as pa
+
+        def refuse(name: str) -> None:
+            raise ValueError(f"{name} is not JSON")
+
+        # Objects become tuples of their members, arrays lists; the values of numbers are not needed.
+        decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=refuse, parse_int=len, parse_float=len)
+
+        def rows(text: str) -> Iterator[tuple[str, str | None, str | None]]:
+            try:
+                left = [("$", None, decoder.decode(text))]
+            except (ValueError, RecursionError):
+                return
+            while left:
+                path, key, value = left.pop()
+                if key is not None or isinstance(value, str):
+                    yield path, key, value if isinstance(value, str) else None
+                if isinstance(value, tuple):
+                    left += [(f"{path}.{name}", name, below) for name, below in value if name not in skip_members]
+                elif isinstance(value, list):
+                    left += [(f"{path}[{n}]", None, below) for n, below in enumerate(value)]
+
+        def strings(values: Iterable[str | None]) -> pa.Array:
+            # A lone surrogate, which JSON can escape, has no UTF-8 form.
+            return pa.array([None if v is None else v.encode("utf-8", "replace") for v in values], pa.binary()).cast(pa.string())
+
+        for batch in batches:
+            for n, text in enumerate(batch["_text"]):
+                if text.is_valid and (found := list(rows(text.as_py()))):
+                    keys = [batch[k].take(pa.array([n] * len(found))) for k in key_cols]
+                    yield pa.RecordBatch.from_arrays([*keys, *map(strings, zip(*found))], [*key_cols, "path", "key", "value"])
+
+    texts = docs.select(*key_cols, F.col(text_col).alias("_text"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "_text")
+    return texts.mapInArrow(walk, f"{fields}, path string, key string, value string")
+
+
 def json_kind(v: Column) -> Column:
     """JSON type of a variant node: object, array, string, number, boolean or null."""
     t = F.schema_of_variant(v)

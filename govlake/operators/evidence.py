@@ -27,6 +27,7 @@ from govlake.functions.jsonwalk import (
     as_string,
     as_text,
     json_kind,
+    json_members,
     json_nodes,
     member,
 )
@@ -285,8 +286,8 @@ def document_nodes(docs: DataFrame) -> DataFrame:
     walk runs once and later stages start from stored nodes.
     """
     parsed = parse_evidence(docs).where(F.col("v").isNotNull())
-    nodes = json_nodes(parsed, ["doc_id"], "v", hide_members=("$comment",))
-    return nodes.select("doc_id", "path", "gpath", "key", "depth", "hidden", "v", json_kind(F.col("v")).alias("kind"))
+    nodes = json_nodes(parsed, ["doc_id"], "v")
+    return nodes.select("doc_id", "path", "gpath", "v", json_kind(F.col("v")).alias("kind"))
 
 
 def validate_contract(docs: DataFrame, schema: dict | None = None, nodes: DataFrame | None = None) -> DataFrame:
@@ -347,39 +348,27 @@ def validate_contract(docs: DataFrame, schema: dict | None = None, nodes: DataFr
 
 
 def scan_json_leaves(sources: dict[str, DataFrame]) -> DataFrame:
-    """Credential-named keys and token, GUID or bearer shapes in string leaves.
+    """Credential-named members, and string leaves that hold a credential or GUID shape.
 
-    ``sources`` maps a source name to a DataFrame of (doc_id, body).
+    ``sources`` maps a source name to a DataFrame of (doc_id, body). Members
+    count by name whatever their value; every occurrence of a repeated member
+    is scanned. ``$comment`` members are passed over.
     """
-    parts = []
-    for name, df in sources.items():
-        parts.append(df.select(F.lit(name).alias("source"), "doc_id", F.try_parse_json(strip_bom(F.col("body"))).alias("v")))
+    parts = [df.select(F.lit(name).alias("source"), F.col("doc_id").cast("long"), strip_bom(F.col("body")).alias("body")) for name, df in sources.items()]
     docs = parts[0]
-    for p in parts[1:]:
-        docs = docs.unionByName(p)
-    nodes = json_nodes(docs, ["source", "doc_id"], "v", skip_members=("$comment",))
-    return credential_leaves(nodes)
-
-
-def credential_leaves(nodes: DataFrame) -> DataFrame:
-    """Credential findings among walked nodes (nodes under ``$comment`` are ignored)."""
-    if "hidden" in nodes.columns:
-        nodes = nodes.where(~F.col("hidden"))
-    if "source" not in nodes.columns:
-        nodes = nodes.withColumn("source", F.lit("evidence_docs"))
-    kind = F.col("kind") if "kind" in nodes.columns else json_kind(F.col("v"))
-    leaf = ~kind.isin("object", "array")
-    s = as_string(F.col("v"))
-    lowered = [k.lower() for k in rules.CREDENTIAL_KEYS]
-    kinds = F.array_compact(
-        F.array(
-            F.when(leaf & F.lower(F.col("key")).isin(lowered), F.lit("key_name")),
-            F.when(F.coalesce(s.rlike(rules.PATTERN_TOKEN), F.lit(False)), F.lit("token")),
-            F.when(F.coalesce(s.rlike(rules.PATTERN_GUID), F.lit(False)), F.lit("guid")),
-            F.when(F.coalesce(s.rlike(rules.PATTERN_BEARER), F.lit(False)), F.lit("bearer")),
-        )
-    )
-    return nodes.select("source", "doc_id", F.col("path").alias("json_path"), F.explode(kinds).alias("kind")).distinct()
+    for part in parts[1:]:
+        docs = docs.unionByName(part)
+    found = json_members(spread(docs), ["source", "doc_id"], "body", skip_members=("$comment",))
+    shapes = {
+        "token": rules.PATTERN_TOKEN,
+        "guid": rules.PATTERN_GUID,
+        "cloud_key": rules.PATTERN_CLOUD_KEY,
+        "private_key": rules.PATTERN_PRIVATE_KEY,
+        "bearer": rules.PATTERN_BEARER,
+    }
+    named = F.lower("key").isin([k.lower() for k in rules.CREDENTIAL_KEYS])
+    kinds = F.array_compact(F.array(F.when(named, F.lit("key_name")), *(F.when(F.col("value").rlike(p), F.lit(k)) for k, p in shapes.items())))
+    return found.select("source", "doc_id", F.col("path").alias("json_path"), F.explode(kinds).alias("kind")).distinct()
 
 
 # Review rules --------------------------------------------------------------
@@ -397,12 +386,11 @@ def _undetermined(rule: str) -> Column:
     return F.array(_finding("rule_undetermined", F.lit(rule), "Medium"))
 
 
-def evidence_findings(docs: DataFrame, terms: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def evidence_findings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Cross-field rule findings of every parsed package: doc_id, ticket_id, rule, subject, severity."""
     packages = parsed_packages(docs)
-    if nodes is None:
-        nodes = document_nodes(docs)
-    creds = credential_leaves(nodes).select("doc_id").distinct().withColumn("has_credential", F.lit(True))
+    # Run ids are GUIDs, so a GUID is no credential here.
+    creds = scan_json_leaves({"evidence_docs": docs}).where("kind != 'guid'").select("doc_id").distinct().withColumn("has_credential", F.lit(True))
     joined = packages.join(terms.select("ticket_id", "named_items", "moves_data"), "ticket_id", "left").join(
         creds, "doc_id", "left"
     )
@@ -428,7 +416,6 @@ def evidence_findings(docs: DataFrame, terms: DataFrame, nodes: DataFrame | None
         member(F.col("diff"), "undeclaredChanges").alias("m_undeclared"),
         json_kind(F.col("rec")).alias("rec_kind"),
         json_kind(F.col("dt")).alias("dt_kind"),
-        json_kind(F.col("att")).alias("att_kind"),
     )
     joined = joined.select(
         "*",
@@ -468,21 +455,20 @@ def evidence_findings(docs: DataFrame, terms: DataFrame, nodes: DataFrame | None
     for name in ATTESTATIONS:
         a = as_boolean(member(att, name))
         att_parts.append(
-            F.when(a.isNull(), F.array(_finding("rule_undetermined", F.lit(f"attestation_false:{name}"), "Medium")))
-            .when(~a, F.array(_finding("attestation_false", F.lit(name), "Critical")))
-            .otherwise(F.array())
+            F.when(~a, F.array(_finding("attestation_false", F.lit(name), "Critical"))).otherwise(F.array())
         )
-    parts.append(F.when(F.col("att_kind") != "object", _undetermined("attestation_false")).otherwise(F.concat(*att_parts)))
+    parts += att_parts
+    unstated = F.greatest(*(as_boolean(member(att, name)).isNull() for name in ATTESTATIONS))
+    parts.append(F.when(unstated, _undetermined("attestation_false")).otherwise(F.array()))
     busy = (F.size(artifacts) > 0) | (F.size(jobs) > 0)
     parts.append(
-        F.when(artifacts.isNull() | jobs.isNull(), _undetermined("target_not_supplied")).otherwise(
-            _when_finding(busy & ~F.coalesce(as_boolean(supplied), F.lit(False)), "target_not_supplied", F.lit(None), "Critical")
+        F.when(artifacts.isNull() | jobs.isNull() | as_boolean(supplied).isNull(), _undetermined("target_not_supplied")).otherwise(
+            _when_finding(busy & ~as_boolean(supplied), "target_not_supplied", F.lit(None), "Critical")
         )
     )
     named = F.coalesce(F.col("named_items"), F.array().cast("array<string>"))
     parts.append(
         F.when(~dt_obj, _undetermined("unnamed_modification"))
-        .when(F.col("m_mods").isNull(), F.array())
         .when(mods.isNull() | F.exists(mods, lambda m: as_string(m).isNull()), _undetermined("unnamed_modification"))
         .otherwise(
             F.transform(
@@ -732,7 +718,7 @@ def review_verdicts(
         # the walk runs once and later stages do not depend on its lineage.
         shared_dir(docs.sparkSession)
         nodes = document_nodes(docs).checkpoint()
-        findings = evidence_findings(docs, terms, nodes) if findings is None else findings
+        findings = evidence_findings(docs, terms) if findings is None else findings
         violations = validate_contract(docs, nodes=nodes) if violations is None else violations
     latest = latest_package(docs)
     findings = findings.join(latest.select("doc_id"), "doc_id", "left_semi")

@@ -30,7 +30,7 @@ def evidence_review_job(
     evidence.ingest_evidence(docs, os.path.join(out_dir, "evidence"))
     nodes = _stored(spark, evidence.document_nodes(docs), out_dir, "nodes")
     violations = _stored(spark, evidence.validate_contract(docs, nodes=nodes), out_dir, "violations")
-    findings = _stored(spark, evidence.evidence_findings(docs, terms, nodes), out_dir, "findings")
+    findings = _stored(spark, evidence.evidence_findings(docs, terms), out_dir, "findings")
     verdicts_path = os.path.join(out_dir, "verdicts")
     evidence.review_verdicts(docs, terms, findings, violations).write.mode("overwrite").parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
