@@ -190,7 +190,8 @@ def stage_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = _t(spark, tables_dir).listing_payloads
     run_ts = dispatch.latest_fetch(payloads)
-    manifests = dispatch.build_manifests(dispatch.selected_items(listings.current_tickets(payloads)), run_ts)
+    tickets = listings.current_tickets(payloads)
+    manifests = dispatch.build_manifests(dispatch.selected_items(tickets), tickets, run_ts)
     folder = output_dir(spark, "manifests")
     dispatch.write_manifests(manifests, folder)
     return manifests

@@ -10,6 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from govlake import rules
+from govlake.plans import dispatch
 from govlake.operators import tickets
 from govlake.sources import listings
 
@@ -125,3 +126,23 @@ def test_ingest_and_upsert(spark, scratch_dir):
     assert cur[1].title == "One again" and cur[1].fetches == 2 and cur[1].labels == []
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
     assert sorted(map(tuple, listings.current_tickets(payloads).collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_manifests_state_the_selected_ticket(spark):
+    # Made-up tickets; one address holds a made-up token.
+    tickets = spark.createDataFrame(
+        [("o/r", "issues", 7, "Load sales", "http://x/7", None, None), ("o/r", "pulls", 8, "Fix", "http://x/ghp_" + "a" * 24, "main", "feature/issue-7-load")],
+        "repo string, kind string, number long, title string, url string, base_ref string, head_ref string",
+    )
+    selected = spark.createDataFrame(
+        [("o/r", "developer", 7, "feature/issue-7-load-sales", "w/7"), ("o/r", "reviewer", 8, "feature/issue-7-load", "w/8")],
+        "repo string, role string, number long, branch string, worktree string",
+    )
+    got = {r.role: (json.loads(r.manifest), r.no_credentials) for r in dispatch.build_manifests(selected, tickets, "2026-01-01T00:00:00Z").collect()}
+    developer, reviewer = got["developer"][0], got["reviewer"][0]
+    assert list(developer) == [
+        "schemaVersion", "generatedUtc", "baseBranch", "branch", "issueNumber", "issueTitle", "issueUrl", "role", "worktree", "containsCredentials", "note",
+    ]
+    assert list(reviewer)[2:8] == ["baseRef", "headRef", "pullRequest", "pullRequestUrl", "role", "worktree"]
+    assert (developer["issueTitle"], developer["containsCredentials"], got["developer"][1]) == ("Load sales", False, True)
+    assert (reviewer["headRef"], reviewer["containsCredentials"], got["reviewer"][1]) == ("feature/issue-7-load", True, False)
