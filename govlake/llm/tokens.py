@@ -23,18 +23,15 @@ from govlake.llm import words as W
 #: Known pieces that a worker keeps before it starts anew (about 100 bytes each).
 MOST_PIECES = 2_500_000
 
+#: Words that the tokenizer gets as one text.
+MANY_PIECES = 50
+
 #: UTF-8 bytes of white space beyond ASCII, and the controls that some patterns count as such.
 _RARE_SPACE = [bytes([c]) for c in range(0x1C, 0x20)] + [
     chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 ]
 
 
-#: How byte-level tokenizers write bytes as characters: printable ones stand for themselves, the others follow from 256 on.
-_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
-_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(_OTHERS)}
-
-
 @dataclass
 class Ids:
     """Ids of a batch in order; those of text ``i`` are ``ids[bounds[i] : bounds[i + 1]]``."""
@@ -60,7 +57,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        #: The id of a line feed, where no other text has it.
+        self.line_feed = self.encode(["\n"])[0][0] if byte_level and not any(b"\n" in t for t in self.special) else None
         self._forget()
 
     def _forget(self) -> None:
@@ -72,15 +71,25 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """As ``encode``; letters with at most a space before them are one run to the model, which takes them directly."""
-        texts = [p.decode() for p in pieces]
-        plain = [self.byte_level and t.removeprefix(" ").isalpha() for t in texts]
-        others = iter(self.encode([t for t, p in zip(texts, plain) if not p]))
-        run, space = self.tokenizer.model.tokenize, chr(_BYTE_CHARACTERS[0x20])
-        # Of ASCII letters and spaces, only the space is written in another way.
-        written = (t.replace(" ", space) if t.isascii() else b.decode("latin-1").translate(_BYTE_CHARACTERS) for b, t in zip(pieces, texts))
-        return [[x.id for x in run(w)] if p else next(others) for w, p in zip(written, plain)]
+    def encode_pieces(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids one after another, and how many each has.
+
+        Words are encoded as long texts with a line feed after each. A line feed is
+        always a piece and an id of its own there, so its ids end the words.
+        """
+        if not len(start):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        if self.line_feed is None or W.is_space(data[stop - 1]).any():
+            rows = self.encode([data[a:b].tobytes().decode() for a, b in zip(start.tolist(), stop.tolist())])
+            return np.array([x for row in rows for x in row], np.int32), np.fromiter(map(len, rows), np.int64, len(rows))
+        length = stop - start + 1
+        text = gather(data, start, length)
+        text[np.cumsum(length) - 1] = 0x0A
+        cuts = np.cumsum(length)[MANY_PIECES - 1 :: MANY_PIECES].tolist()
+        texts = [text[a:b].tobytes().decode() for a, b in zip([0, *cuts], [*cuts, len(text)])]
+        ids = np.array([x for part in self.encode(texts) for x in part], np.int32)
+        ends = ids == self.line_feed
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     def encode_batch(self, column: pa.Array, end: int) -> Ids:
         """Ids of every text, each followed by the id ``end``; null is empty."""
@@ -159,24 +168,23 @@ class Encoder:
         number = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(number < 0)
         if len(new):
-            place = np.zeros(len(distinct), np.int64)
+            place = np.zeros(len(distinct), np.int64)  # where each piece stands first
             place[codes[::-1]] = np.arange(len(codes))[::-1]
-            place = place[new]
-            ids = self.encode_pieces([data[a:b].tobytes() for a, b in zip(start[place].tolist(), stop[place].tolist())])
-            number[new] = self._add(distinct[new].tolist(), ids)
+            space = W.is_space(data[stop[place[new]] - 1])
+            for kind in (new[~space], new[space]):
+                number[kind] = self._add(distinct[kind].tolist(), *self.encode_pieces(data, start[place[kind]], stop[place[kind]]))
         return number[codes]
 
-    def _add(self, keys: list[int], ids: list[list[int]]) -> np.ndarray:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    def _add(self, keys: list[int], ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         used = int(self.start[self.used - 1] + self.length[self.used - 1]) if self.used else 0
-        while used + sizes.sum() > len(self.flat):
+        while used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while self.used + len(ids) > len(self.start):
+        while self.used + len(keys) > len(self.start):
             self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
-        self.flat[used : used + sizes.sum()] = [x for row in ids for x in row]
-        number = np.arange(self.used, self.used + len(ids))
+        self.flat[used : used + len(ids)] = ids
+        number = np.arange(self.used, self.used + len(keys))
         self.start[number], self.length[number] = used + np.cumsum(sizes) - sizes, sizes
-        self.used += len(ids)
+        self.used += len(keys)
         self.known.update(zip(keys, number.tolist()))
         return number
 

@@ -76,10 +76,15 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), np.diff(self.bounds))
 
 
+def is_space(text: np.ndarray) -> np.ndarray:
+    """Which bytes part words."""
+    return ((text - np.uint8(9)) <= 4) | (text == 0x20)
+
+
 def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Find the words of the texts laid out by ``text_bytes``."""
     text = data[: bounds[-1]]
-    inside = ((text - np.uint8(9)) > 4) & (text != 0x20)
+    inside = ~is_space(text)
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start = edge[0::2]
     return Words(start, edge[1::2], np.searchsorted(start, bounds))
@@ -114,7 +119,6 @@ def gram_hashes(word: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray
     return mix(out[at]), at
 
 
-
 def covered(first: np.ndarray, n: int, total: int) -> np.ndarray:
     """Which of ``total`` words lie in a run of ``n`` words that starts at one of ``first`` (distinct)."""
     change = np.zeros(total + 1, np.int32)
