@@ -12,6 +12,7 @@ import os
 import re
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@lru_cache
+def _private_dir(application: str) -> str:
+    """One folder for each Spark application; the setting itself can't be changed once a session runs."""
+    return tempfile.mkdtemp(prefix="govlake-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and side outputs.
 
@@ -50,8 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        current = tempfile.mkdtemp(prefix="govlake-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        current = _private_dir(spark.sparkContext.applicationId)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(current, "rdd-checkpoints"))
     return current

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -17,3 +18,11 @@ def test_cluster_needs_a_shared_folder():
 
 def test_named_folder_is_used(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_local_session_without_the_setting_keeps_one_folder():
+    # The session offers no way to change settings, as Spark refuses to change this one.
+    context = SimpleNamespace(master="local[2]", applicationId="local-unset", getCheckpointDir=lambda: "set")
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+    folder = shared_dir(session)
+    assert os.path.isdir(folder) and shared_dir(session) == folder
