@@ -561,8 +561,8 @@ def _differing_values(tests: DataFrame, left: Column, right: Column) -> DataFram
     """(doc_id, pos) of tests whose two JSON values differ.
 
     Both values are walked into nodes keyed by path; a node is its kind plus,
-    for a leaf, its value (numbers as doubles, so 1 and 1.0 agree at any
-    depth).  Two values are equal exactly when every path has the same node on
+    for a leaf, its value.  Numbers agree as doubles and in their whole part,
+    so 1 equals 1.0 at any depth and integers too long for a double differ.  Two values are equal exactly when every path has the same node on
     both sides: arrays compare in order, objects by member names.
     """
     sides = tests.select("doc_id", "pos", F.lit("l").alias("side"), left.alias("jv")).unionByName(
@@ -573,6 +573,7 @@ def _differing_values(tests: DataFrame, left: Column, right: Column) -> DataFram
     node = F.struct(
         k.alias("kind"),
         F.when(k == "number", as_number(F.col("v"))).alias("num"),
+        F.when(k == "number", F.try_variant_get(F.col("v"), "$", "decimal(38,0)")).alias("whole"),
         F.when(k.isin("string", "boolean"), as_text(F.col("v"))).alias("text"),
     )
     keyed = nodes.select("doc_id", "pos", "side", "path", node.alias("node"))
