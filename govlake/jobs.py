@@ -134,9 +134,10 @@ def ingest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.ingest_listings(payloads)
 
 
-def ticket_listing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ticket_listing_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the listings into the tickets table in ``table_dir``, by default a new one."""
     payloads = _t(spark, tables_dir).listing_payloads
-    table = listings.upsert_tickets(spark, payloads, output_dir(spark, "tickets"))
+    table = listings.upsert_tickets(spark, payloads, table_dir or output_dir(spark, "tickets"))
     return table.select(*listings.TICKET_COLUMNS)
 
 
@@ -421,6 +422,7 @@ def governance_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def label_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_log_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the label log into the event tables in ``table_dir``, by default new ones."""
     log = _t(spark, tables_dir).label_log
-    return label_events.ingest_label_log(spark, log, output_dir(spark, "label_log"))
+    return label_events.ingest_label_log(spark, log, table_dir or output_dir(spark, "label_log"))

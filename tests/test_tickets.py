@@ -7,9 +7,10 @@ import itertools
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from govlake import rules
+from govlake import jobs, rules
 from govlake.plans import dispatch
 from govlake.operators import tickets
 from govlake.sources import listings
@@ -128,6 +129,17 @@ def test_ingest_and_upsert(spark, scratch_dir):
     assert sorted(map(tuple, listings.current_tickets(payloads).collect())) == sorted(map(tuple, second.collect()))
 
 
+@pytest.mark.parametrize("job, table", [(jobs.ticket_listing_upsert, "listing_payloads"), (jobs.label_log_ingest, "label_log")])
+def test_merging_jobs_build_on_their_table(spark, sf001, scratch_dir, job, table):
+    whole = spark.read.parquet(f"{sf001}/{table}.parquet")
+    key = whole.columns[0]
+    for part in (0, 1):
+        whole.where(F.col(key) % 2 == part).write.parquet(f"{scratch_dir}/in{part}/{table}.parquet")
+    for part in (0, 1, 1):
+        merged = job(spark, f"{scratch_dir}/in{part}", f"{scratch_dir}/table")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, job(spark, sf001).collect()))
+
+
 def test_manifests_state_the_selected_ticket(spark):
     # Made-up tickets; one address holds a made-up token.
     tickets = spark.createDataFrame(
