@@ -7,6 +7,8 @@ their sizes differ too much, or by the words still to come, or by the differing
 bits of two small signatures. Sets that the other pairs hold together form a
 cluster. The true similarities are computed inside clusters, and only the sets
 that resemble an earlier one come out, so no list of pairs ever arises.
+
+Lines of few words are repeats only if their whole text equals an earlier line's.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from govlake.llm.tables import map_batches, stored, whole_groups
 
 #: Least Jaccard similarity, in percent.
 PERCENT = 80
-#: Lines with fewer distinct words (headings, closings) are alike by chance and stay.
+#: Lines with fewer distinct words (headings, closings) are alike by chance, so only exact repeats of them go.
 LEAST_WORDS = 5
 #: Counters for word frequencies. Rare words may share one, which costs speed, never a match.
 COUNTERS, PARTS = 1 << 20, 64
@@ -35,8 +37,8 @@ COUNTERS, PARTS = 1 << 20, 64
 BLOCK_WORDS = 2_000_000
 
 
-def _line_words(column: pa.Array, least: int) -> tuple[np.ndarray, ...]:
-    """Distinct words of each line of at least ``least``: hashes, number of their line; and per line its text and place there."""
+def _split_lines(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """All texts as bytes, where texts and lines start, and distinct words of each line: hashes, number of their line."""
     data, bounds = W.text_bytes(column)
     words = W.split_words(data, bounds)
     breaks = np.flatnonzero(data[: bounds[-1]] == 0x0A)
@@ -44,14 +46,33 @@ def _line_words(column: pa.Array, least: int) -> tuple[np.ndarray, ...]:
     line = np.searchsorted(edges, words.start, "right") - 1
     hashes = W.hash_spans(data, words.start, words.end)
     new = ~pd.Series(hashes + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).duplicated().to_numpy()
-    hashes, line = hashes[new], line[new]
+    return data, bounds, edges, hashes[new], line[new]
+
+
+def _places(chosen: np.ndarray, bounds: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each chosen line, and its place there."""
+    text = np.searchsorted(bounds, edges[chosen], "right") - 1
+    return text, chosen - np.searchsorted(edges, bounds[text])
+
+
+def _longer_lines(bounds: np.ndarray, edges: np.ndarray, hashes: np.ndarray, line: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Words of the lines that have at least ``least``: hashes, number of their line; and per line its text and place there."""
     large = np.bincount(line, minlength=len(edges)) >= least
     keep = large[line]
-    hashes, line = hashes[keep], line[keep]
     chosen = np.flatnonzero(large)
-    text = np.searchsorted(bounds, edges[chosen], "right") - 1
-    place = chosen - np.searchsorted(edges, bounds[text])
-    return hashes, np.searchsorted(chosen, line), text, place
+    return hashes[keep], np.searchsorted(chosen, line[keep]), *_places(chosen, bounds, edges)
+
+
+def _line_words(column: pa.Array, least: int) -> tuple[np.ndarray, ...]:
+    """Distinct words of each line of at least ``least``: hashes, number of their line; and per line its text and place there."""
+    return _longer_lines(*_split_lines(column)[1:], least)
+
+
+def _shorter_lines(data: np.ndarray, bounds: np.ndarray, edges: np.ndarray, line: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Lines that have words, but fewer than ``least``: a hash of the line as it stands, its text and its place there."""
+    size = np.bincount(line, minlength=len(edges))
+    chosen = np.flatnonzero((size > 0) & (size < least))
+    return W.hash_spans(data, edges[chosen], edges[chosen + 1] - 1), *_places(chosen, bounds, edges)
 
 
 def _set_hashes(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
@@ -63,13 +84,16 @@ LISTED = "doc_id long, line int, line_set long, part int, counts binary"
 
 
 def _list(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Each line with the hash of its word set; at the end, how often the task saw each word."""
+    """Each line with the hash of its word set, or of its text if it is short; at the end, how often the task saw each word of longer lines."""
     names, counts = [x.split()[0] for x in LISTED.split(", ")], np.zeros(COUNTERS, np.int64)
     for batch in W.slices(batches):
-        hashes, line, text, place = _line_words(batch["text"], least)
+        data, bounds, edges, hashes, line = _split_lines(batch["text"])
+        short = _shorter_lines(data, bounds, edges, line, least)
+        hashes, line, text, place = _longer_lines(bounds, edges, hashes, line, least)
         counts += np.bincount((hashes & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        sets, text, place = (np.concatenate(both) for both in zip((_set_hashes(hashes, line), text, place), short))
         none = lambda t: pa.nulls(len(text), t)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), pa.array(place.astype(np.int32)), pa.array(_set_hashes(hashes, line).view(np.int64)), none(pa.int32()), none(pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), pa.array(place.astype(np.int32)), pa.array(sets.view(np.int64)), none(pa.int32()), none(pa.binary())], names)
     blocks = [x.astype("<i8").tobytes() for x in np.split(counts, PARTS)]
     none = lambda t: pa.nulls(PARTS, t)
     yield pa.RecordBatch.from_arrays([none(pa.int64()), none(pa.int32()), none(pa.int64()), pa.array(np.arange(PARTS, dtype=np.int32)), pa.array(blocks)], names)
@@ -258,14 +282,16 @@ def _similar_before(sets: list[bytes], percent: int) -> np.ndarray:
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id, n_lines, removed``: for each document with a longer line, how many it has, and which lines to remove.
+    """``doc_id, n_lines, removed``: for each document with words, how many lines have any, and which lines to remove.
 
     A line is removed if an earlier one, by document id and then by place,
     shares ``percent`` of the union of their words; earlier lines count even if
-    they are removed themselves. Only lines of ``least_words`` distinct words
-    are counted and compared. Lines are numbered from 0. Null texts and rows
-    without an id have no lines. Equal lines are compared once for all copies,
-    and large clusters are cut into blocks that are compared pair by pair.
+    they are removed themselves. Lines of fewer than ``least_words`` distinct
+    words are removed only if an earlier line is exactly the same. Lines without
+    words part paragraphs; they are not counted and stay. Lines are numbered
+    from 0. Null texts and rows without an id have no lines. Equal lines are
+    compared once for all copies, and large clusters are cut into blocks that
+    are compared pair by pair.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null and text is not null")
     spark = docs.sparkSession
@@ -304,7 +330,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = PERCENT, least_words:
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document its longer lines, and which of them repeat an earlier one."""
+    """For every document how many lines have words, and which of them repeat an earlier one."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = repeated_lines(docs).withColumnRenamed("doc_id", "_id")
     out = docs.select("doc_id").join(found, F.col("doc_id") == F.col("_id"), "left").drop("_id")

@@ -114,17 +114,31 @@ def test_near_copies_against_all_pairs(docs, texts, block):
 
 @pytest.mark.parametrize("block", [lines.BLOCK_WORDS, 300])
 def test_lines_against_all_pairs(docs, texts, block):
-    earlier, expected = [], {}
+    earlier, short, expected, count = [], set(), {}, Counter()
     for k in sorted(texts):
         for n, line in enumerate((texts[k] or "").split("\n")):
             own = set(words(line))
             if len(own) >= 5:
                 expected.setdefault(k, []).extend([n] if any(100 * len(own & s) >= 80 * len(own | s) for s in earlier) else [])
                 earlier.append(own)
-    assert {r.doc_id: r.removed for r in lines.repeated_lines(docs, block_words=block).collect()} == expected
+            elif own:
+                expected.setdefault(k, []).extend([n] if line in short else [])
+                short.add(line)
+            count[k] += bool(own)
+    found = lines.repeated_lines(docs, block_words=block).collect()
+    assert {r.doc_id: r.removed for r in found} == expected and all(r.n_lines == count[r.doc_id] for r in found)
     assert lines.without_repeated_lines(docs).count() == len(texts)
 
 
+def test_short_lines_go_only_if_repeated_exactly(spark):
+    # Invented documents; the last line of the first is long, but has no spaces.
+    long = "長い行" * 50
+    texts = {1: f"All rights reserved.\n\nno no\n{long}", 2: f"reserved. All rights\n\nAll rights reserved.\nno\n{long}", 3: "no no\nAll rights reserved. "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
+    assert left == {1: texts[1], 2: "reserved. All rights\n\nno", 3: "All rights reserved. "}
+
+
 def test_mixing_meets_budgets(docs, texts):
     rows = mixing.mix(mixing.document_sizes(docs)).collect()
     assert len(rows) == len(texts) and rows and all(r.taken <= 3 * r["size"] for r in rows)
