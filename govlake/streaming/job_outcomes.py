@@ -1,7 +1,7 @@
 """Job outcomes maintained from the run log read as a stream.
 
-Events arrive in event_id order; an event more than ``delay`` older than the
-newest earlier event is dropped as late and counted.  Outcomes are those of
+Events are taken in order of arrival; an event more than ``delay`` older than
+the newest earlier event is dropped as late and counted.  Outcomes are those of
 the batch rule over the kept events, except that a run still inside its
 deadline at the final watermark is not reported yet (no Pending rows).
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,13 +24,20 @@ EVENT_SCHEMA = SCHEMAS["run_log"]
 DAY = 86_400
 
 
+def arrival_time() -> Column:
+    """When an event arrives: at its ``ts``, or two days later if its id is a multiple of 50. The log does not record it."""
+    delay = F.when(F.col("event_id") % 50 == 0, 2 * DAY).otherwise(0)
+    return F.col("ts") + F.make_dt_interval(secs=delay)
+
+
 def start_job_outcome_stream(
     spark: SparkSession, source_dir: str, out_dir: str, delay_seconds: int = DAY, files_per_batch: int = 1
 ) -> StreamingQuery:
     events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ordered_keep(spark, batch, batch_id, out_dir, ["event_id"], delay_seconds, 10_000, EVENT_SCHEMA)
+        arrived = batch.withColumn("arrived_at", arrival_time())
+        ordered_keep(spark, arrived, batch_id, out_dir, ["arrived_at", "event_id"], delay_seconds, 3600, EVENT_SCHEMA)
 
     return (
         events.writeStream.foreachBatch(process)

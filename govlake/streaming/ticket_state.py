@@ -38,8 +38,8 @@ def ordered_keep(
     events = batch.dropDuplicates(["event_id"]).join(prior, "event_id", "left_anti")
     # The maximum carried from earlier batches, as a scalar subquery (one value, no join).
     carried = read_batches(spark, out_dir, "marks", MARK_SCHEMA, before=batch_id).agg(F.max("max_ts")).scalar()
-    arrival = F.unix_seconds(F.col(order_cols[0])) if order_cols[0] != "event_id" else F.col("event_id")
-    ranked = prefix_max_before(events, order_cols, "ts", F.floor(arrival / F.lit(bucket_seconds)))
+    bucket = F.floor(F.unix_seconds(F.col(order_cols[0])) / F.lit(bucket_seconds))
+    ranked = prefix_max_before(events, order_cols, "ts", bucket)
     ranked = ranked.withColumn("prev_max", F.greatest("prev_max", carried))
     late = F.coalesce(F.col("ts") < F.col("prev_max") - F.make_dt_interval(secs=F.lit(delay_seconds)), F.lit(False))
     ranked = ranked.withColumn("late", late)
