@@ -17,11 +17,13 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.llm import words as W
-from govlake.llm.tables import map_batches, whole_groups
+from govlake.llm.bitmaps import key_filter, may_hold
+from govlake.llm.tables import map_batches, stored, whole_groups
 
 RUN_WORDS = 13
 SEED_WORDS = 5
@@ -161,6 +163,19 @@ def _cut(batches: Iterable[pa.RecordBatch], run: int, with_text: bool) -> Iterat
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [x.split()[0] for x in KEPT.split(", ")])
 
 
+def _named(batches: Iterable[pa.RecordBatch], known: Broadcast, named: bool = True) -> Iterator[pa.RecordBatch]:
+    """Documents that the filter may know, or those that it surely does not."""
+    for batch in batches:
+        ids = batch["doc_id"]
+        yield batch.filter(pa.array((may_hold(known, ids.fill_null(0).to_numpy(zero_copy_only=False)) & ids.is_valid().to_numpy(zero_copy_only=False)) == named))
+
+
+def _cut_rest(batches: Iterable[pa.RecordBatch], known: Broadcast, run: int, with_text: bool) -> Iterator[pa.RecordBatch]:
+    """Documents in which nothing repeats, as they are."""
+    rest = (batch.append_column("found", pa.nulls(batch.num_rows, pa.binary())) for batch in _named(batches, known, named=False))
+    return _cut(rest, run, with_text)
+
+
 def remove_repeats(docs: DataFrame, run: int = RUN_WORDS, seed: int = SEED_WORDS, with_text: bool = False) -> DataFrame:
     """Take out every word in a run of ``run`` words that also starts in a document with a smaller id.
 
@@ -179,11 +194,17 @@ def remove_repeats(docs: DataFrame, run: int = RUN_WORDS, seed: int = SEED_WORDS
         found = map_batches(dealt, partial(_matches, settle=settle, places=places, buckets=buckets), "bucket int, docs binary, found binary")
         return map_batches(found.repartition(buckets, "bucket").sortWithinPartitions("bucket"), partial(_by_document, places=places), "id long, found binary")
 
-    named = docs.filter("doc_id is not null")
-    seeds = joined(map_batches(named, partial(_seeds, run=run, seed=seed, buckets=buckets), PACKED), _shared, False)
-    near = named.join(seeds, F.col("doc_id") == F.col("id")).select("doc_id", "text", F.col("found").alias("shared"))
-    repeats = joined(map_batches(near, partial(_runs, run=run, seed=seed, buckets=buckets), PACKED), _has_earlier, True)
-    cut = map_batches(docs.join(repeats, F.col("doc_id") == F.col("id"), "left").drop("id"), partial(_cut, run=run, with_text=with_text), KEPT)
+    def with_found(docs: DataFrame, rows: DataFrame, known: Broadcast | None = None) -> DataFrame:
+        """Documents that ``rows`` may name, with what it has ``found`` for them; only their texts are shuffled."""
+        some = map_batches(docs, partial(_named, known=known or key_filter(rows, F.col("id"))), "doc_id long, text string")
+        return some.join(rows, F.col("doc_id") == F.col("id"), "left").drop("id")
+
+    seeds = stored(joined(map_batches(docs.filter("doc_id is not null"), partial(_seeds, run=run, seed=seed, buckets=buckets), PACKED), _shared, False), "shared_seeds")
+    near = with_found(docs, seeds).filter("found is not null").select("doc_id", "text", F.col("found").alias("shared"))
+    repeats = stored(joined(map_batches(near, partial(_runs, run=run, seed=seed, buckets=buckets), PACKED), _has_earlier, True), "repeats")
+    known = key_filter(repeats, F.col("id"))
+    whole = map_batches(docs, partial(_cut_rest, known=known, run=run, with_text=with_text), KEPT)
+    cut = map_batches(with_found(docs, repeats, known), partial(_cut, run=run, with_text=with_text), KEPT).unionByName(whole)
     return cut if with_text else cut.drop("kept_text")
 
 
