@@ -23,7 +23,7 @@ from govlake.llm import words as W
 from govlake.llm.tables import map_batches, stored
 from govlake.llm.tokens import byte_bpe_file, encoder
 
-SHARD_IDS = 1 << 22
+SHARD_IDS = 1 << 21
 END_ID = 0
 NULL_KEY = np.int64(-(1 << 63))
 

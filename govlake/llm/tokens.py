@@ -20,8 +20,8 @@ import pyarrow as pa
 
 from govlake.llm import words as W
 
-#: Known pieces that a worker keeps before it starts anew (about 100 bytes each).
-MOST_PIECES = 2_500_000
+#: Known pieces that a worker keeps before it starts anew, at about 130 bytes each: some 50 MB.
+MOST_PIECES = 400_000
 
 #: Words that the tokenizer gets as one text.
 MANY_PIECES = 50
