@@ -1,31 +1,13 @@
-"""How the corpus operators run Python over partitions and keep intermediate tables."""
+"""How the corpus operators keep intermediate tables and groups of rows."""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from govlake.session import output_dir
-
-_ROOT = str(Path(__file__).resolve().parents[2])
-
-
-def map_batches(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` whose Python workers can import this package.
-
-    The folder that holds the package goes on the workers' PYTHONPATH, so a
-    driver that found the package through ``sys.path`` needs no further setup
-    where workers see the same folder; elsewhere install it or use --py-files.
-    """
-    paths = df.sparkSession.sparkContext.environment
-    known = [p for p in paths.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if _ROOT not in known:
-        paths["PYTHONPATH"] = os.pathsep.join([*known, _ROOT])
-    return df.mapInArrow(function, schema)
+from govlake.session import map_batches, output_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
