@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import evidence, history, inventory, privacy, reconcile, redaction, runs, tickets
+from govlake.operators import captures, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, typed_evidence
 from govlake.plans import audits, dispatch, reviews, sanitize
 from govlake.plans import privacy_gate as gate_plan
 from govlake.session import configure, output_dir
@@ -47,6 +47,11 @@ def scan_known_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.scan_known_values(t.repo_files, t.known_values)
 
 
+def rotation_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return credentials.rotation_list(t.repo_files, t.review_notes, t.evidence_docs, t.run_log)
+
+
 def scan_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.scan_patterns(_t(spark, tables_dir).repo_files)
 
@@ -313,6 +318,11 @@ def run_outcome_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reconciliation -------------------------------------------------------------
 
 
+def fingerprint_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return captures.fingerprint_diff(t.table_captures, t.ticket_terms)
+
+
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return reconcile.reconcile_counts(t.load_rows, t.ticket_terms)
@@ -343,6 +353,11 @@ def ingest_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header.select(*evidence.HEADER_COLUMNS)
 
 
+def typed_evidence_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every typed table and returns the one of recorded jobs."""
+    return typed_evidence.write_typed_evidence(_t(spark, tables_dir).evidence_archive, output_dir(spark, "typed_evidence"))["jobs"]
+
+
 def assemble_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _t(spark, tables_dir).evidence_docs
     base = output_dir(spark, "evidence")

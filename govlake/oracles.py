@@ -6,6 +6,7 @@ tables registered as views under their own names (for example in DuckDB).
 
 from __future__ import annotations
 
+from govlake.operators.captures import FINGERPRINT_DIFF_SQL
 from govlake.operators.evidence import (
     APPLY_VERDICT_LABELS_SQL,
     EXTRACT_VERDICTS_SQL,
@@ -109,6 +110,7 @@ ORACLE_SQL = {
     "catalog_drift_by_scope": CATALOG_DRIFT_BY_SCOPE_SQL,
     "build_inventory": BUILD_INVENTORY_SQL,
     "fingerprint_table": FINGERPRINT_TABLE_SQL,
+    "fingerprint_diff": FINGERPRINT_DIFF_SQL,
     "redact_parameters": REDACT_PARAMETERS_SQL,
     "read_corpus": READ_CORPUS_SQL,
     "redact_known_values": REDACT_KNOWN_VALUES_SQL,

@@ -48,6 +48,12 @@ SCHEMAS = {
         "row_id bigint, ticket_id string, table_name string, side string, source_row_id bigint, "
         "group_key string, amount decimal(18,2), loaded_at timestamp"
     ),
+    "evidence_archive": "doc_id bigint, ticket_id string, received_at timestamp, body string",
+    "table_captures": (
+        "capture_row_id bigint, ticket_id string, table_name string, phase string, part_key string, "
+        "record_id bigint, amount decimal(18,2), note string, captured_at timestamp"
+    ),
+    "claim_links": "claim_id bigint, ticket_id string, kind string, text string, artifacts array<string>, stated_at timestamp",
 }
 
 
