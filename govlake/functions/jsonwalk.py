@@ -58,13 +58,16 @@ def json_members(docs: DataFrame, key_cols: list[str], text_col: str, skip_membe
     Output: the key columns, ``path``, ``key`` (null for elements and the
     root) and ``value`` (the string, null for other kinds of value). Spark's
     own JSON types keep one of several members with the same name or reject
-    the document; here every occurrence is a row. Texts that are null, not
-    JSON or nested more than some ten thousand levels deep give no rows.
+    the document; here every occurrence is a row, at any depth. Texts that are
+    null or not JSON give no rows.
     Members named in ``skip_members`` are not visited, nor anything below them.
     """
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import json
+        import sys
+        from itertools import islice
+        from json.scanner import py_make_scanner
 
         import pyarrow as pa
 
@@ -72,12 +75,25 @@ def json_members(docs: DataFrame, key_cols: list[str], text_col: str, skip_membe
             raise ValueError(f"{name} is not JSON")
 
         # Objects become tuples of their members, arrays lists; the values of numbers are not needed.
-        decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=refuse, parse_int=len, parse_float=len)
+        decoder, deep = (json.JSONDecoder(object_pairs_hook=tuple, parse_constant=refuse, parse_int=len, parse_float=len) for _ in range(2))
+        deep.scan_once = py_make_scanner(deep)
+
+        def parsed(text: str) -> object:
+            try:
+                return decoder.decode(text)
+            except RecursionError:
+                # The scanner in Python needs two calls a level, but no machine stack.
+                limit = sys.getrecursionlimit()
+                sys.setrecursionlimit(limit + 4 * (text.count("{") + text.count("[")))
+                try:
+                    return deep.decode(text)
+                finally:
+                    sys.setrecursionlimit(limit)
 
         def rows(text: str) -> Iterator[tuple[str, str | None, str | None]]:
             try:
-                left = [("$", None, decoder.decode(text))]
-            except (ValueError, RecursionError):
+                left = [("$", None, parsed(text))]
+            except ValueError:
                 return
             while left:
                 path, key, value = left.pop()
@@ -94,7 +110,8 @@ def json_members(docs: DataFrame, key_cols: list[str], text_col: str, skip_membe
 
         for batch in batches:
             for n, text in enumerate(batch["_text"]):
-                if text.is_valid and (found := list(rows(text.as_py()))):
+                found_rows = rows(text.as_py()) if text.is_valid else iter(())
+                while found := list(islice(found_rows, 1000)):
                     keys = [batch[k].take(pa.array([n] * len(found))) for k in key_cols]
                     yield pa.RecordBatch.from_arrays([*keys, *map(strings, zip(*found))], [*key_cols, "path", "key", "value"])
 

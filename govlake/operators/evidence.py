@@ -518,12 +518,12 @@ def evidence_findings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             )
         )
     )
+    # Whether data moved matters only where nothing was reconciled.
     moves = F.col("moves_data")
     parts.append(
-        F.when(
-            F.coalesce(moves, F.lit(False)) & (rec_kind.isNull() | (rec_kind == "null")),
-            F.array(_finding("reconciliation_missing", F.lit(None), "High")),
-        ).otherwise(F.array())
+        F.when(rec_kind.isNotNull() & (rec_kind != "null"), F.array())
+        .when(moves.isNull(), _undetermined("reconciliation_missing"))
+        .otherwise(_when_finding(moves, "reconciliation_missing", F.lit(None), "High"))
     )
     parts.append(
         F.when(claims.isNull(), _undetermined("unsupported_claim")).otherwise(
@@ -557,12 +557,26 @@ def _elements(docs: DataFrame, name: str) -> DataFrame:
     )
 
 
+def plain_number(text: Column) -> Column:
+    """A JSON number in one spelling: no exponent where 38 digits suffice, and no zeros at the end of a fraction."""
+    size = F.abs(text.try_cast("double"))
+    places = [(size >= 1e27, 0), (size >= 1, 10), (size >= 1e-18, 37)]
+    spelled = text
+    for fits, scale in reversed(places):
+        spelled = F.when(fits, text.try_cast(f"decimal(38,{scale})").cast("string")).otherwise(spelled)
+    exponent = F.upper(text).contains("E")
+    plain = F.when(exponent, F.coalesce(spelled, text)).otherwise(text)
+    short = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(size == 0, F.lit("0")).otherwise(F.when(F.upper(plain).contains("E"), plain).otherwise(short))
+
+
 def _differing_values(tests: DataFrame, left: Column, right: Column) -> DataFrame:
     """(doc_id, pos) of tests whose two JSON values differ.
 
     Both values are walked into nodes keyed by path; a node is its kind plus,
-    for a leaf, its value.  Numbers agree as doubles and in their whole part,
-    so 1 equals 1.0 at any depth and integers too long for a double differ.  Two values are equal exactly when every path has the same node on
+    for a leaf, its value.  Numbers are compared as exact decimals, so 1 equals
+    1.0 and 1e0 at any depth, and long numbers that a double can't tell apart
+    differ.  Two values are equal exactly when every path has the same node on
     both sides: arrays compare in order, objects by member names.
     """
     sides = tests.select("doc_id", "pos", F.lit("l").alias("side"), left.alias("jv")).unionByName(
@@ -572,8 +586,7 @@ def _differing_values(tests: DataFrame, left: Column, right: Column) -> DataFram
     k = json_kind(F.col("v"))
     node = F.struct(
         k.alias("kind"),
-        F.when(k == "number", as_number(F.col("v"))).alias("num"),
-        F.when(k == "number", F.try_variant_get(F.col("v"), "$", "decimal(38,0)")).alias("whole"),
+        F.when(k == "number", plain_number(F.to_json("v"))).alias("num"),
         F.when(k.isin("string", "boolean"), as_text(F.col("v"))).alias("text"),
     )
     keyed = nodes.select("doc_id", "pos", "side", "path", node.alias("node"))

@@ -8,6 +8,7 @@ instead of disappearing as empty lists.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,17 +48,43 @@ def _get(v: Column, member: str, dtype: str) -> Column:
     return F.try_variant_get(v, f"$.{member}", dtype)
 
 
+def _without_repeats(text: Column) -> Column:
+    """Valid JSON with only the last of several members of the same name; null for other texts."""
+
+    def rewrite(texts: pd.Series) -> pd.Series:
+        import json
+
+        def refuse(name: str) -> None:
+            raise ValueError(f"{name} is not JSON")
+
+        def one(value: str | None) -> str | None:
+            try:
+                return None if value is None else json.dumps(json.loads(value, parse_constant=refuse))
+            except (ValueError, RecursionError):
+                return None
+
+        return texts.map(one)
+
+    return F.pandas_udf(rewrite, "string")(text)
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Adds ``doc`` (variant) and ``reject_reason`` (null when the payload is a JSON array)."""
+    """Adds ``doc`` (variant) and ``reject_reason`` (null when the payload is a JSON array).
+
+    Variants refuse objects that repeat a member. Such payloads, valid JSON all
+    the same, are rewritten first; only texts that did not parse go through Python.
+    """
     raw = F.col("payload")
-    doc = F.try_parse_json(raw)
+    payloads = payloads.withColumn("_first", F.try_parse_json(raw))
+    payloads = payloads.withColumn("_rest", _without_repeats(F.when(F.col("_first").isNull() & ~is_blank(raw), raw)))
+    doc = F.coalesce("_first", F.try_parse_json("_rest"))
     reason = (
         F.when(raw.isNull(), F.lit("null"))
         .when(is_blank(raw), F.lit("blank"))
         .when(doc.isNull(), F.lit("not_json"))
         .when(~F.schema_of_variant(doc).startswith("ARRAY"), F.lit("not_array"))
     )
-    return payloads.withColumn("doc", doc).withColumn("reject_reason", reason)
+    return payloads.withColumn("doc", doc).withColumn("reject_reason", reason).drop("_first", "_rest")
 
 
 def listing_rejects(payloads: DataFrame) -> DataFrame:

@@ -108,17 +108,20 @@ def payload_rows():
         (5, "r", "issues", t0, "[{"),
         (6, "r", "issues", t0, '{"number": 1}'),
         (7, "r", "issues", t0, "[]"),
+        (8, "r", "pulls", t0, '[{"number": 8, "title": "x", "title": "y", "isDraft": true}, {"number": 9}]'),
+        (9, "r", "pulls", t0, '[{"number": 8, "number": NaN}]'),
     ]
 
 
 def test_ingest_and_upsert(spark, scratch_dir):
     payloads = spark.createDataFrame(payload_rows(), "fetch_id bigint, repo string, kind string, fetched_at timestamp, payload string")
     rows = {(r.fetch_id, r.pos): r for r in listings.ingest_listings(payloads).collect()}
-    assert set(rows) == {(1, 0), (1, 1), (2, 0)}
+    assert set(rows) == {(1, 0), (1, 1), (2, 0), (8, 0), (8, 1)}
+    assert rows[(8, 0)].title == "y" and rows[(8, 0)].is_draft and rows[(8, 1)].number == 9
     assert rows[(1, 0)].labels == ["Fabric-Dev-Agent"] and rows[(1, 0)].is_open
     assert rows[(1, 1)].created_at is None and rows[(1, 1)].labels == [] and not rows[(1, 1)].is_open
     rejects = {r.fetch_id: r.reason for r in listings.listing_rejects(payloads).collect()}
-    assert rejects == {3: "null", 4: "blank", 5: "not_json", 6: "not_array"}
+    assert rejects == {3: "null", 4: "blank", 5: "not_json", 6: "not_array", 9: "not_json"}
     first = listings.upsert_tickets(spark, payloads.where(F.col("fetch_id") == 2), scratch_dir)
     second = listings.upsert_tickets(spark, payloads, scratch_dir)
     again = listings.upsert_tickets(spark, payloads, scratch_dir)
