@@ -15,13 +15,16 @@ from pyspark.sql.window import Window
 # Rows of a rule table sent to every executor in one broadcast.
 MAX_BROADCAST_ROWS = 50_000
 
+# Values that are looked for one by one in every text.
+MAX_SCANNED_VALUES = 1_000
+
 
 def count_at_most(df: DataFrame, limit: int) -> int:
     """Row count of ``df``, reading no more than ``limit + 1`` rows."""
     return df.limit(limit + 1).count()
 
 
-def is_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
+def is_small(df: DataFrame, limit: int) -> bool:
     return count_at_most(df, limit) <= limit
 
 

@@ -5,9 +5,10 @@ shapes in file text, de-duplicates the findings and rolls them up into a
 pass/fail gate per repository.  Matched values never leave these functions
 except as hashes: reports name the file, category and position only.
 
-Scale notes: all scans are narrow (per file, no shuffle).  The dictionary
-join is a broadcast theta join against a size-checked rule table.  Only
-findings (not texts) are shuffled for de-duplication and roll-ups, and the
+Scale notes: all scans are narrow (per file, no shuffle).  A small dictionary
+is broadcast after a check of its size; a large one is searched through an
+index over short fragments.  Only findings are shuffled for de-duplication and
+roll-ups (and, with a large dictionary, texts that may hold a value), and the
 roll-ups aggregate partially before the shuffle, so a repository holding a
 large share of the files does not overload one task.
 """
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from govlake import rules
-from govlake.functions.lookup import MAX_BROADCAST_ROWS, is_small, ranked
+from govlake.functions.lookup import MAX_SCANNED_VALUES, is_small, ranked
+from govlake.functions.substrings import values_in_texts
 from govlake.functions.text import BOM, fast_email, globs_regex, is_blank, strip_bom
 from govlake.session import spread
 
@@ -84,11 +86,11 @@ def sanitizer_dictionary(known_values: DataFrame) -> DataFrame:
 
 
 def _dictionary_join(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
-    # Theta join on substring containment.  The dictionary side is broadcast
-    # when it is checked small; otherwise Spark plans a partitioned nested
-    # loop join, which is slower but stays distributed.
-    right = F.broadcast(dictionary) if is_small(dictionary, MAX_BROADCAST_ROWS) else dictionary
-    return docs.join(right, docs["text"].contains(right["value"]), "inner")
+    # A few values are looked for in every text where it lies. Many are found
+    # through an index, whose cost does not grow with texts times values.
+    if is_small(dictionary, MAX_SCANNED_VALUES):
+        return docs.join(F.broadcast(dictionary), docs["text"].contains(dictionary["value"]), "inner")
+    return values_in_texts(docs, dictionary, "file_id")
 
 
 def dictionary_findings(docs: DataFrame, known_values: DataFrame) -> DataFrame:
