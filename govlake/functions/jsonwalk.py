@@ -1,13 +1,7 @@
-"""Walk JSON documents held as Spark variants, every node as a row.
-
-The walk is a recursive common table expression over ``variant_explode``:
-each level of nesting is one iteration, so the work is proportional to the
-number of nodes and every document is walked where it lives.
-"""
+"""JSON documents: every member as a row, and typed access to members of Spark variants."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from typing import TYPE_CHECKING
 
@@ -18,40 +12,6 @@ if TYPE_CHECKING:
     import pyarrow as pa
 
 
-def json_nodes(
-    docs: DataFrame,
-    key_cols: list[str],
-    variant_col: str,
-) -> DataFrame:
-    """All nodes of the variant documents in ``variant_col``.
-
-    Output: the key columns, ``path`` ($ then .name and [index] steps),
-    ``gpath`` (the same with [*] for every index) and ``v`` (the node).
-    """
-    spark = docs.sparkSession
-    # The limits guard against endless recursion; a walk ends with its documents, however many or deep.
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
-    view = f"json_docs_{uuid.uuid4().hex}"
-    docs.select(*key_cols, F.col(variant_col).alias("_v")).where(F.col("_v").isNotNull()).createOrReplaceTempView(view)
-    keys = ", ".join(f"`{k}`" for k in key_cols)
-    nkeys = ", ".join(f"n.`{k}`" for k in key_cols)
-    query = f"""
-    WITH RECURSIVE nodes({keys}, path, gpath, v) AS (
-      SELECT {keys}, '$', '$', _v FROM {view}
-      UNION ALL
-      SELECT {nkeys},
-             CASE WHEN e.key IS NULL THEN concat(n.path, '[', e.pos, ']') ELSE concat(n.path, '.', e.key) END,
-             CASE WHEN e.key IS NULL THEN concat(n.gpath, '[*]') ELSE concat(n.gpath, '.', e.key) END,
-             e.value
-      FROM nodes n, LATERAL variant_explode(n.v) e
-      WHERE e.value IS NOT NULL
-    )
-    SELECT * FROM nodes
-    """
-    return spark.sql(query)
-
-
 def json_members(docs: DataFrame, key_cols: list[str], text_col: str, skip_members: tuple[str, ...] = ()) -> DataFrame:
     """All members and string elements of JSON texts, in one pass over each text.
 

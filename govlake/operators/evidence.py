@@ -3,9 +3,8 @@
 Packages are JSON text parsed into Spark variants, which keep absent,
 JSON null and empty apart (``from_json`` would blur them).  Validation is
 data-driven: the evidence schema is compiled once into a small rule table
-keyed by a generalised path (``$.jobs[*].runId``), every document node is
-produced by a JSON walk, and the two meet in a broadcast equi-join on that
-path.  Review rules are per-package column expressions, so a package is
+keyed by a generalised path (``$.jobs[*].runId``) and into an expression that
+lists the nodes at these paths, and the two meet in a broadcast equi-join.  Review rules are per-package column expressions, so a package is
 checked where it lives; only the ticket terms are joined in, on ticket_id.
 """
 
@@ -15,6 +14,7 @@ import json
 import os
 from importlib import resources
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +28,11 @@ from govlake.functions.jsonwalk import (
     as_text,
     json_kind,
     json_members,
-    json_nodes,
     member,
 )
 from govlake.functions.text import glob_matches, strip_bom
 from govlake.operators.runs import JOB_OUTCOMES_SQL
-from govlake.session import shared_dir, spread
+from govlake.session import spread
 from govlake.sources.listings import CURRENT_TICKETS_SQL
 
 ARRAY_MEMBERS = [
@@ -279,15 +278,35 @@ def _canon_node(v: Column) -> Column:
     )
 
 
-def document_nodes(docs: DataFrame) -> DataFrame:
-    """Every node of every parseable package, walked once.
+def _containers(schema: dict) -> list[str]:
+    """Generalised paths at which the schema says something about members or elements."""
+    return sorted({gpath.removesuffix("[*]") if gpath.endswith("[*]") else gpath.rpartition(".")[0] for gpath, _, _ in compile_schema(schema) if gpath != "$"})
 
-    Jobs that run several checks write this table and read it back, so the
-    walk runs once and later stages start from stored nodes.
+
+def document_nodes(docs: DataFrame, schema: dict | None = None) -> DataFrame:
+    """The nodes of every parseable package that the schema speaks of, and their siblings.
+
+    Packages are opened one level after another, as many levels as the schema
+    has, all within one pass over each package; what lies deeper is never looked
+    at. Jobs that run several checks write this table and read it back.
     """
-    parsed = parse_evidence(docs).where(F.col("v").isNotNull())
-    nodes = json_nodes(parsed, ["doc_id"], "v")
-    return nodes.select("doc_id", "path", "gpath", "v", json_kind(F.col("v")).alias("kind"))
+    inner = _containers(schema or load_schema())
+    none = F.array().cast("array<struct<path:string,gpath:string,v:variant,open:boolean>>")
+    node = lambda path, gpath, v, open_: F.struct(path.alias("path"), gpath.alias("gpath"), v.alias("v"), open_.alias("open"))
+    path, gpath, v = F.col("path"), F.col("gpath"), F.col("v")
+    members = F.transform(
+        F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
+        lambda e: node(F.concat(path, F.lit("."), e["key"]), F.concat(gpath, F.lit("."), e["key"]), e["value"], F.lit(True)),
+    )
+    elements = F.transform(
+        F.try_variant_get(v, "$", "array<variant>"),
+        lambda e, i: node(F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), F.concat(gpath, F.lit("[*]")), e, F.lit(True)),
+    )
+    below = F.when(F.col("open") & gpath.isin(inner), F.coalesce(members, elements, none)).otherwise(none)
+    nodes = parse_evidence(docs).where(v.isNotNull()).select("doc_id", F.lit("$").alias("path"), F.lit("$").alias("gpath"), "v", F.lit(True).alias("open"))
+    for _ in range(max(g.count(".") + g.count("[") for g in inner) + 1):
+        nodes = nodes.select("doc_id", F.inline(F.concat(F.array(node(path, gpath, v, F.lit(False))), below)))
+    return nodes.select("doc_id", "path", "gpath", "v", json_kind(v).alias("kind"))
 
 
 def validate_contract(docs: DataFrame, schema: dict | None = None, nodes: DataFrame | None = None) -> DataFrame:
@@ -300,7 +319,7 @@ def validate_contract(docs: DataFrame, schema: dict | None = None, nodes: DataFr
         "doc_id", F.lit("$").alias("json_path"), F.lit("parse").alias("keyword")
     )
     if nodes is None:
-        nodes = document_nodes(docs)
+        nodes = document_nodes(docs, schema)
     # The rule table is compiled from the fixed schema (a few hundred rows).
     if "kind" not in nodes.columns:
         nodes = nodes.withColumn("kind", json_kind(F.col("v")))
@@ -557,57 +576,43 @@ def _elements(docs: DataFrame, name: str) -> DataFrame:
     )
 
 
-def plain_number(text: Column) -> Column:
-    """A JSON number in one spelling: no exponent where 38 digits suffice, and no zeros at the end of a fraction."""
-    size = F.abs(text.try_cast("double"))
-    places = [(size >= 1e27, 0), (size >= 1, 10), (size >= 1e-18, 37)]
-    spelled = text
-    for fits, scale in reversed(places):
-        spelled = F.when(fits, text.try_cast(f"decimal(38,{scale})").cast("string")).otherwise(spelled)
-    exponent = F.upper(text).contains("E")
-    plain = F.when(exponent, F.coalesce(spelled, text)).otherwise(text)
-    short = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.when(size == 0, F.lit("0")).otherwise(F.when(F.upper(plain).contains("E"), plain).otherwise(short))
+def same_json(left: Column, right: Column) -> Column:
+    """Whether two JSON texts hold the same value.
 
+    Numbers are equal by value, exactly: 1 equals 1.0 and 1e0, and 0.1 differs
+    from 0.10000000000000000555. Arrays compare in order, objects by members, and
+    values of different types are never equal. A null text equals nothing.
+    """
 
-def _differing_values(tests: DataFrame, left: Column, right: Column) -> DataFrame:
-    """(doc_id, pos) of tests whose two JSON values differ.
+    def equal(lefts: pd.Series, rights: pd.Series) -> pd.Series:
+        import json
+        from decimal import Decimal
 
-    Both values are walked into nodes keyed by path; a node is its kind plus,
-    for a leaf, its value.  Numbers are compared as exact decimals, so 1 equals
-    1.0 and 1e0 at any depth, and long numbers that a double can't tell apart
-    differ.  Two values are equal exactly when every path has the same node on
-    both sides: arrays compare in order, objects by member names.
-    """
-    sides = tests.select("doc_id", "pos", F.lit("l").alias("side"), left.alias("jv")).unionByName(
-        tests.select("doc_id", "pos", F.lit("r").alias("side"), right.alias("jv"))
-    )
-    nodes = json_nodes(sides, ["doc_id", "pos", "side"], "jv")
-    k = json_kind(F.col("v"))
-    node = F.struct(
-        k.alias("kind"),
-        F.when(k == "number", plain_number(F.to_json("v"))).alias("num"),
-        F.when(k.isin("string", "boolean"), as_text(F.col("v"))).alias("text"),
-    )
-    keyed = nodes.select("doc_id", "pos", "side", "path", node.alias("node"))
-    lhs = keyed.where(F.col("side") == "l").select("doc_id", "pos", "path", F.col("node").alias("ln"))
-    rhs = keyed.where(F.col("side") == "r").select("doc_id", "pos", "path", F.col("node").alias("rn"))
-    return (
-        lhs.join(rhs, ["doc_id", "pos", "path"], "full_outer")
-        .where(~F.col("ln").eqNullSafe(F.col("rn")))
-        .select("doc_id", "pos")
-        .distinct()
-    )
+        def one(a: str | None, b: str | None) -> bool:
+            if a is None or b is None:
+                return False
+            pairs = [tuple(json.loads(x, parse_float=Decimal, parse_int=Decimal) for x in (a, b))]
+            while pairs:
+                a, b = pairs.pop()
+                if isinstance(a, dict) and isinstance(b, dict) and a.keys() == b.keys():
+                    pairs += [(a[k], b[k]) for k in a]
+                elif isinstance(a, list) and isinstance(b, list) and len(a) == len(b):
+                    pairs += zip(a, b)
+                elif isinstance(a, dict | list) or type(a) is not type(b) or a != b:
+                    return False
+            return True
+
+        return pd.Series([one(a, b) for a, b in zip(lefts, rights)], dtype=bool)
+
+    return F.pandas_udf(equal, "boolean")(left, right)
 
 
 def check_smoke_tests(docs: DataFrame) -> DataFrame:
     tests = _elements(docs, "smokeTests")
     e = F.col("e")
     expected, actual = member(e, "expected"), member(e, "actual")
-    differing = _differing_values(tests, expected, actual).withColumn("_differs", F.lit(True))
-    tests = tests.join(differing, ["doc_id", "pos"], "left")
-    equal = expected.isNotNull() & actual.isNotNull() & F.col("_differs").isNull()
-    recomputed = F.when(equal, F.lit("pass")).otherwise(F.lit("fail"))
+    tests = tests.withColumn("_equal", same_json(F.to_json(expected), F.to_json(actual)))
+    recomputed = F.when(F.col("_equal"), F.lit("pass")).otherwise(F.lit("fail"))
     verdict = as_string(member(e, "verdict"))
     source = as_string(member(e, "expectedSource"))
     return tests.select(
@@ -726,15 +731,14 @@ def review_verdicts(
     findings: DataFrame | None = None,
     violations: DataFrame | None = None,
 ) -> DataFrame:
-    """One verdict per ticket of the terms from the findings on its latest package."""
-    if findings is None or violations is None:
-        # Both checks read the nodes; checkpoint them to the shared folder so
-        # the walk runs once and later stages do not depend on its lineage.
-        shared_dir(docs.sparkSession)
-        nodes = document_nodes(docs).checkpoint()
-        findings = evidence_findings(docs, terms) if findings is None else findings
-        violations = validate_contract(docs, nodes=nodes) if violations is None else violations
+    """One verdict per ticket of the terms from the findings on its latest package.
+
+    Where findings or violations are not given, only the latest packages are checked.
+    """
     latest = latest_package(docs)
+    current = docs.join(latest.select("doc_id"), "doc_id", "left_semi")
+    findings = evidence_findings(current, terms) if findings is None else findings
+    violations = validate_contract(current) if violations is None else violations
     findings = findings.join(latest.select("doc_id"), "doc_id", "left_semi")
     invalid = violations.select("doc_id").distinct().join(latest.select("doc_id"), "doc_id", "left_semi")
     per_doc = findings.groupBy("doc_id").agg(
