@@ -130,5 +130,15 @@ def test_overlaps_with_very_long_runs(spark):
             comp = sub + dt.timedelta(seconds=rng.randint(1, 7200))
         rows.append({"run_id": f"r{i:04d}", "scope": scope, "submitted_at": sub, "completed_at": comp})
     outcomes = spark.createDataFrame(rows, "run_id string, scope string, submitted_at timestamp, completed_at timestamp")
-    got = {r.run_id: (r.other_runs, r.first_other) for r in runs.overlapping_runs(outcomes, fanout=4).collect()}
+    got = {r.run_id: (r.other_runs, r.first_other) for r in runs.overlapping_runs(outcomes).collect()}
     assert got == brute_overlaps(rows)
+
+
+def test_runs_that_are_all_active_at_once(spark):
+    count = 50_000
+    rows = spark.range(count).selectExpr(
+        "format_string('%06d', id) as run_id", "'s' as scope", "timestamp_seconds(1700000000 + id div 2) as submitted_at",
+        "if(id % 2 = 0, null, timestamp_seconds(1800000000)) as completed_at")
+    found = runs.overlapping_runs(rows).selectExpr("count(*)", "sum(other_runs)", "max(other_runs)", "count_if(first_other = '000000')", "count_if(first_other = '000001')").first()
+    # Two runs start in each second and see each other and all runs before them.
+    assert tuple(found) == (count, sum(2 * (k // 2) + 1 for k in range(count)), count - 1, count - 1, 1)
