@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.operators import captures, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, typed_evidence
-from govlake.plans import audits, dispatch, reviews, sanitize
+from govlake.plans import audits, dispatch, merge_brief, reviews, sanitize
 from govlake.plans import privacy_gate as gate_plan
 from govlake.session import configure, output_dir
 from govlake.sources import label_events, listings
@@ -413,6 +413,14 @@ def review_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.review_verdicts(t.evidence_docs, t.ticket_terms)
 
 
+def merge_brief_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return merge_brief.merge_brief(
+        spark, t.review_notes, t.evidence_docs, t.ticket_terms, t.catalog_items, t.work_steps, t.load_rows, t.run_log, t.label_log,
+        output_dir(spark, "merge_brief_job"),
+    )
+
+
 def apply_verdict_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return evidence.apply_verdict_labels(t.review_notes, listings.current_tickets(t.listing_payloads))
