@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import captures, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, typed_evidence
+from govlake.operators import captures, claims, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, typed_evidence
 from govlake.plans import audits, dispatch, merge_brief, reviews, sanitize
 from govlake.plans import privacy_gate as gate_plan
 from govlake.session import configure, output_dir
@@ -404,6 +404,11 @@ def trace_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.trace_claims(_t(spark, tables_dir).evidence_docs)
 
 
+def trace_claim_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return claims.trace_claim_artifacts(t.claim_links, t.evidence_archive)
+
+
 def extract_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.extract_verdicts(_t(spark, tables_dir).review_notes)
 
