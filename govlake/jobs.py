@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import captures, claims, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, typed_evidence
+from govlake.operators import captures, claims, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, timeline, typed_evidence
 from govlake.plans import audits, dispatch, merge_brief, reviews, sanitize
 from govlake.plans import privacy_gate as gate_plan
 from govlake.session import configure, output_dir
@@ -233,6 +233,20 @@ def iteration_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.iteration_ceiling(t.label_log, t.ticket_terms)
 
 
+def ticket_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return timeline.ticket_timeline(t.label_log, t.work_steps, t.run_log, t.review_notes, t.evidence_docs)
+
+
+def claim_overlap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.claim_overlaps(_t(spark, tables_dir).label_log)
+
+
+def audit_recorded_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return timeline.recorded_iterations(t.evidence_archive, t.label_log, t.ticket_terms)
+
+
 def ticket_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.ticket_cycle_times(_t(spark, tables_dir).label_log)
 
