@@ -1,9 +1,8 @@
 """Small rule tables attached to large tables.
 
-A rule table (a dictionary of sensitive values, a transition list) is joined
-to every row of a large table.  It is broadcast only after its row count is
-checked; a dictionary larger than one broadcast is cut into chunks that are
-broadcast one after another, so no single broadcast grows with the data.
+A rule table (a dictionary of sensitive values, a transition list) is sent to
+every executor only after its row count is checked. Callers that may get more
+rows than that find the few they need for each text through an index.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Rows of a rule table sent to every executor in one broadcast.
-MAX_BROADCAST_ROWS = 50_000
-
 # Values that are looked for one by one in every text.
 MAX_SCANNED_VALUES = 1_000
 
@@ -36,36 +32,15 @@ def ranked(df: DataFrame, order_cols: list, rank_col: str) -> DataFrame:
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)))
 
 
-def packed_chunks(entries: DataFrame, order_col: str, fields: list[str], chunk_rows: int = MAX_BROADCAST_ROWS):
-    """Pack an ordered rule table into one-row DataFrames of at most ``chunk_rows`` entries.
-
-    ``order_col`` holds a 1-based position.  Each chunk has a single column
-    ``entries``: the chunk's entries as an array of structs in position order.
-    The chunks are returned in order; most dictionaries fit in one.
-    """
-    total = entries.count()
-    chunks = []
-    n_chunks = max(1, -(-total // chunk_rows))
-    tagged = entries.withColumn("_chunk", F.floor((F.col(order_col) - 1) / chunk_rows))
-    for i in range(n_chunks):
-        one = (
-            tagged.where(F.col("_chunk") == i)
-            .agg(F.sort_array(F.collect_list(F.struct(order_col, *fields))).alias("entries"))
-            .select(F.coalesce("entries", F.array().cast("array<struct<%s>>" % _struct_ddl(entries, [order_col] + fields))).alias("entries"))
-        )
-        chunks.append(one)
-    return chunks
-
-
-def _struct_ddl(df: DataFrame, cols: list[str]) -> str:
-    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
-    return ",".join(f"{c}:{types[c]}" for c in cols)
+def packed(entries: DataFrame, order_col: str, fields: list[str]) -> DataFrame:
+    """A small rule table as one row: the array ``entries`` of its rows in ``order_col`` order."""
+    return entries.agg(F.sort_array(F.collect_list(F.struct(order_col, *fields))).alias("entries"))
 
 
-def with_entries(df: DataFrame, chunk: DataFrame) -> DataFrame:
-    """Attach a one-row packed chunk to every row of ``df``.
+def with_entries(df: DataFrame, table: DataFrame) -> DataFrame:
+    """Attach a packed rule table to every row of ``df``.
 
     The right side has exactly one row by construction (a global aggregate),
     so this adds a column and never multiplies rows.
     """
-    return df.crossJoin(F.broadcast(chunk))
+    return df.crossJoin(F.broadcast(table))

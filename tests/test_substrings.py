@@ -41,3 +41,31 @@ def test_both_ways_verify_alike(spark, tables_dir, monkeypatch):
     direct = sorted(map(str, redaction.verify_rows(texts, t.known_values).collect()))
     monkeypatch.setattr(redaction, "MAX_SCANNED_VALUES", 0)
     assert direct and direct == sorted(map(str, redaction.verify_rows(texts, t.known_values).collect()))
+
+
+def test_both_ways_redact_alike(spark, tables_dir, monkeypatch):
+    t = Tables(spark, tables_dir)
+    direct = sorted(map(str, redaction.redact_known_values(t.repo_files, t.known_values).collect()))
+    monkeypatch.setattr(redaction, "MAX_SCANNED_VALUES", 0)
+    assert direct == sorted(map(str, redaction.redact_known_values(t.repo_files, t.known_values).collect()))
+
+
+@pytest.mark.parametrize("alphabet, count, longest", [("ab<>", 1_600, 7), ("abcdefghij<é", 100_000, 12)])
+def test_many_values_are_redacted_in_order(spark, alphabet, count, longest):
+    """Placeholders, some of them empty, hold and complete other values, which later steps must replace as well."""
+    chance = random.Random(count)
+    word = lambda low, high: "".join(chance.choice(alphabet) for _ in range(chance.randint(low, high)))
+    values = {word(3, longest): word(0, 5) for _ in range(count)}
+    texts = [None, "", "a"] + [word(0, 120) + chance.choice(["", *values]) for _ in range(60)]
+    files = spark.createDataFrame(list(enumerate(texts)), "file_id long, text string")
+    known = spark.createDataFrame([(v, "name", p, True) for v, p in values.items()], "value string, category string, placeholder string, scan boolean")
+    assert len(values) > redaction.MAX_SCANNED_VALUES
+    expected = {}
+    for k, text in enumerate(texts):
+        replaced = 0
+        for v in sorted(values, key=lambda v: (-len(v), v.encode())) if text else []:
+            replaced += text.count(v)
+            text = text.replace(v, values[v])
+        expected[k] = (text, replaced)
+    assert sum(n for _, n in expected.values()) > 60
+    assert {r.file_id: (r.text, r.replaced) for r in redaction.apply_dictionary(files, known).collect()} == expected
