@@ -190,9 +190,31 @@ def test_vectors_against_all_pairs(spark, block):
     assert found == {k: (count[k], component[k]) for k in component}
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.83])
+def test_vector_links_at_the_threshold(spark, shared):
+    """Pairs just above and below the least cosine, of two widths, whose vectors may share a direction."""
+    chance = np.random.default_rng(5)
+    rows, linked = [], set()
+    for k in range(3000):
+        width = 64 if k % 10 else 48
+        one = chance.standard_normal(width) * ((1 - shared**2) / width) ** 0.5 + shared * np.eye(width)[0]
+        one /= np.linalg.norm(one)
+        aside = chance.standard_normal(width)
+        aside -= (aside @ one) * one
+        cosine = 0.932 if k % 2 else 0.928
+        rows += [(2 * k, one.tolist(), 0), (2 * k + 1, (cosine * one + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside)).tolist(), 0)]
+        linked |= {2 * k, 2 * k + 1} if k % 2 else set()
+    found = {r.vec_id for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect() if r.n_links}
+    assert len(found & linked) >= 0.95 * len(linked) and found <= linked
+    for width in (0, 1):
+        part = {x for x in linked if (x // 2 % 10 == 0) == bool(width)}
+        assert len(found & part) >= 0.9 * len(part)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert not near_copies.near_copies(none).count()
+    assert not vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count()
     assert not passages.remove_repeats(none).count()
     assert not lines.repeated_lines(none).count()
     assert not mixing.mix(mixing.document_sizes(none)).count()
