@@ -37,7 +37,7 @@ def start_job_outcome_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("arrived_at", arrival_time())
-        ordered_keep(spark, arrived, batch_id, out_dir, ["arrived_at", "event_id"], delay_seconds, 3600, EVENT_SCHEMA)
+        ordered_keep(spark, arrived, batch_id, out_dir, ["arrived_at", "event_id"], delay_seconds, 3600)
 
     return (
         events.writeStream.foreachBatch(process)
