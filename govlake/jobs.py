@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import captures, claims, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, timeline, typed_evidence
+from govlake.operators import captures, claims, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, timeline, typed_evidence, unticketed
 from govlake.plans import audits, dispatch, merge_brief, reviews, sanitize
 from govlake.plans import privacy_gate as gate_plan
 from govlake.session import configure, output_dir
@@ -298,6 +298,10 @@ def audit_step_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.audit_step_order(_t(spark, tables_dir).work_steps)
 
 
+def unticketed_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unticketed.unticketed_changes(_t(spark, tables_dir).catalog_items)
+
+
 def catalog_drift_by_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return inventory.catalog_drift_by_scope(t.catalog_items, t.ticket_terms)

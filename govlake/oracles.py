@@ -67,6 +67,7 @@ from govlake.operators.tickets import (
     STAGE_BACKLOG_SQL,
     TICKET_STAGES_SQL,
 )
+from govlake.operators.unticketed import UNTICKETED_CHANGES_SQL
 from govlake.plans.audits import RECONCILIATION_JOB_SQL, RUN_OUTCOME_AUDIT_SQL
 from govlake.plans.dispatch import DEVELOPER_DISPATCH_PLAN_SQL, REVIEWER_DISPATCH_PLAN_SQL
 from govlake.plans.privacy_gate import PRIVACY_GATE_JOB_SQL
@@ -107,6 +108,7 @@ ORACLE_SQL = {
     "stage_backlog": STAGE_BACKLOG_SQL,
     "derive_names": DERIVE_NAMES_SQL,
     "extract_verdicts": EXTRACT_VERDICTS_SQL,
+    "unticketed_changes_job": UNTICKETED_CHANGES_SQL,
     "catalog_drift_by_scope": CATALOG_DRIFT_BY_SCOPE_SQL,
     "build_inventory": BUILD_INVENTORY_SQL,
     "fingerprint_table": FINGERPRINT_TABLE_SQL,

@@ -58,6 +58,7 @@ SLICED_JOBS = [
     "iteration_ceiling",
     "ticket_cycle_times",
     "run_outcome_audit",
+    "unticketed_changes_job",
 ]
 
 
