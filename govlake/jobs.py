@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import captures, claims, credentials, evidence, history, inventory, privacy, reconcile, redaction, runs, tickets, timeline, typed_evidence, unticketed
+from govlake.operators import captures, claims, credentials, evidence, history, inventory, omissions, privacy, reconcile, redaction, runs, tickets, timeline, typed_evidence, unticketed
 from govlake.plans import audits, dispatch, merge_brief, reviews, sanitize
 from govlake.plans import privacy_gate as gate_plan
 from govlake.session import configure, output_dir
@@ -427,6 +427,11 @@ def trace_claim_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claims.trace_claim_artifacts(t.claim_links, t.evidence_archive)
 
 
+def omitted_work_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return omissions.omitted_work(t.evidence_archive, t.run_log, t.work_steps)
+
+
 def extract_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.extract_verdicts(_t(spark, tables_dir).review_notes)
 
