@@ -4,9 +4,11 @@ A document longer than a sequence is cut into full sequences and one shorter
 piece. All shorter pieces are items to be packed. Items are dealt at random to
 regions of bounded size. On several islands per region a population of
 packings evolves: crossover puts whole well-filled sequences of one parent
-into the other, drops the sequences that then hold a piece twice, and packs
-the displaced pieces by best fit. Between epochs each island's best packing
-moves on to the next island, and the best packing of a region is its result.
+into the other, drops the sequences that then hold a piece twice, fills the
+others up by exchange with the displaced pieces, and packs the rest by best
+fit. Between epochs each island's best packing also moves to the next island,
+and the best packing of a region is its result. A region is done early only
+when its packing needs no more sequences than the sum of its pieces does.
 """
 
 from __future__ import annotations
@@ -29,7 +31,11 @@ SEQUENCE = 1024
 END_ID = 2
 #: Items of a region, on average. Larger regions leave less space unused and take longer.
 REGION_ITEMS = 16_384
-ISLANDS, EPOCHS, CHILDREN = 2, 2, 3
+ISLANDS, EPOCHS = 2, 2
+#: Packings on an island, and how many new ones each of its epochs tries.
+POPULATION, CHILDREN = 6, 75
+#: Share of one parent's sequences that goes into the other, and share of the other parent's own that is opened as well.
+MOVED, OPENED = 0.05, 0.05
 SEED = 5
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -97,7 +103,8 @@ def best_fit(sizes: np.ndarray, room: list[int], capacity: int) -> tuple[np.ndar
 
 
 def _renumber(bins: np.ndarray) -> np.ndarray:
-    return np.unique(bins, return_inverse=True)[1]
+    """The same packing with gapless numbers."""
+    return (np.cumsum(np.bincount(bins) > 0) - 1)[bins]
 
 
 def _fitness(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int, float]:
@@ -106,74 +113,113 @@ def _fitness(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int, f
     return -len(fill), float(((fill / capacity) ** 2).sum())
 
 
+def _fill_up(sizes: np.ndarray, bins: np.ndarray, count: int, capacity: int, chance: np.random.Generator) -> list[int]:
+    """Fill each of the ``count`` bins with the loose piece that fits best, added or in exchange for a smaller one.
+
+    Loose pieces have bin -1; ``bins`` is changed in place. Returns the room left.
+    """
+    held = np.flatnonzero(bins >= 0)
+    room = (capacity - np.bincount(bins[held], sizes[held], count)).astype(np.int64)
+    inside: dict[int, list[int]] = {k: [] for k in chance.permutation(np.flatnonzero(room)).tolist()}
+    held = held[room[bins[held]] > 0]
+    for i, k in zip(held.tolist(), bins[held].tolist()):
+        inside[k].append(i)
+    by_size: list[list[int]] = [[] for _ in range(capacity + 1)]
+    mask = 0
+    for i in np.flatnonzero(bins < 0).tolist():
+        size = int(sizes[i])
+        by_size[size].append(i)
+        mask |= 1 << size
+    left = room.tolist()
+    for k, pieces in inside.items():
+        gain, out, size = 0, -1, 0
+        for i, old in [(-1, 0), *zip(pieces, sizes[pieces].tolist() if pieces else [])]:
+            largest = (mask & ((1 << old + left[k] + 1) - 1)).bit_length() - 1
+            if largest - old > gain:
+                gain, out, size = largest - old, i, largest
+        if gain:
+            bins[by_size[size].pop()] = k
+            left[k] -= gain
+            if not by_size[size]:
+                mask ^= 1 << size
+            if out >= 0:
+                bins[out] = -1
+                by_size[size - gain].append(out)
+                mask |= 1 << size - gain
+    return left
+
+
 def _cross(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, capacity: int, chance: np.random.Generator) -> np.ndarray:
-    """Put a random half of the full bins of ``other`` into ``one`` and repack what they displace."""
+    """Put some of the full bins of ``other`` into ``one`` and repack what they displace."""
     fill = np.bincount(other, sizes)
-    best = np.flatnonzero(fill >= np.quantile(fill, 0.5))
-    chosen = np.zeros(len(fill), bool)
-    chosen[best[chance.random(len(best)) < 0.5]] = True
-    moved = chosen[other]
-    broken = np.zeros(one.max() + 1, bool)
-    broken[one[moved]] = True
-    # Loosely filled bins are opened as well, so that every child tries new combinations.
+    moved = ((fill >= np.median(fill)) & (chance.random(len(fill)) < MOVED))[other]
+    # The emptiest bin and some others are opened as well, so that every child tries new combinations.
     own = np.bincount(one, sizes)
-    broken |= own < np.quantile(own, 0.02)
-    kept = ~moved & ~broken[one]
-    out = np.full(len(sizes), -1, np.int64)
-    out[moved] = _renumber(other[moved])
-    taken = int(out.max()) + 1
-    if kept.any():
-        out[kept] = taken + _renumber(one[kept])
-        taken = int(out.max()) + 1
+    broken = chance.random(len(own)) < OPENED
+    broken[own.argmin()] = True
+    broken[one[moved]] = True
+    out, count = np.full(len(sizes), -1, np.int64), 0
+    for part, bins in ((moved, other), (~moved & ~broken[one], one)):
+        if part.any():
+            out[part] = count + _renumber(bins[part])
+            count = int(out.max()) + 1
+    room = _fill_up(sizes, out, count, capacity, chance)
     loose = np.flatnonzero(out < 0)
-    room = (capacity - np.bincount(out[out >= 0], sizes[out >= 0], taken)).astype(int).tolist()
-    # A random half of the displaced pieces goes first, so that siblings differ.
-    order = chance.permutation(len(loose))
-    for part in np.array_split(loose[order], 2):
-        out[part], room = best_fit(sizes[part], room, capacity)
+    out[loose], _ = best_fit(sizes[loose], room, capacity)
     return _renumber(out)
 
 
-def _evolve(sizes: np.ndarray, seeds: list[np.ndarray], capacity: int, children: int, chance: np.random.Generator) -> np.ndarray:
-    """Best packing after ``children`` crossovers; the seeds and a fresh best-fit packing are the first parents."""
+def _scattered(sizes: np.ndarray, capacity: int, chance: np.random.Generator) -> np.ndarray:
+    """A best-fit packing of a random half of the pieces, then of the others."""
+    early = chance.random(len(sizes)) < 0.5
+    bins = np.zeros(len(sizes), np.int64)
+    bins[early], room = best_fit(sizes[early], [], capacity)
+    bins[~early], _ = best_fit(sizes[~early], room, capacity)
+    return bins
+
+
+def _evolve(sizes: np.ndarray, seeds: list[np.ndarray], capacity: int, population: int, children: int, chance: np.random.Generator) -> list[np.ndarray]:
+    """The population after ``children`` crossovers, best packing first; without seeds it starts from best-fit packings.
+
+    It ends before that only if the best packing has as few bins as the sum of all sizes allows.
+    """
     least = -(-int(sizes.sum()) // capacity)
-    people = [*seeds, best_fit(sizes, [], capacity)[0]] if not seeds else list(seeds)
-    while len(people) < 2:
-        early = chance.random(len(sizes)) < 0.5
-        first, room = best_fit(sizes[early], [], capacity)
-        bins = np.zeros(len(sizes), np.int64)
-        bins[early] = first
-        bins[~early], _ = best_fit(sizes[~early], room, capacity)
-        people.append(bins)
-    rank = lambda x: _fitness(sizes, x, capacity)
+    rank = lambda bins: (_fitness(sizes, bins, capacity), bins)
+    people = sorted(map(rank, seeds or [best_fit(sizes, [], capacity)[0]]), key=lambda x: x[0], reverse=True)
     for _ in range(children):
-        people.sort(key=rank, reverse=True)
-        if -rank(people[0])[0] <= least:
+        if -people[0][0][0] <= least:
             break
-        people = [people[0], max(people[1], _cross(sizes, people[0], people[1], capacity, chance), key=rank)]
-    return max(people, key=rank)
+        while len(people) < population:
+            people.append(rank(_scattered(sizes, capacity, chance)))
+        mate = int(chance.integers(1, len(people)))
+        child = rank(_cross(sizes, people[0][1], people[mate][1], capacity, chance))
+        # Of equal packings the newest comes first and the oldest goes: that leads off plateaus.
+        people = sorted([child, *people], key=lambda x: x[0], reverse=True)[:population]
+    return [bins for _, bins in people[:population]]
 
 
-STATE = "region long, island int, home int, sizes binary, bins binary"
+STATE = "region long, island int, home int, place int, sizes binary, bins binary"
 
 
-def _island(batches: Iterable[pa.RecordBatch], capacity: int, children: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """One epoch on each island: evolve the packings that are there, and keep the best."""
+def _island(batches: Iterable[pa.RecordBatch], capacity: int, population: int, children: int, seed: list[int]) -> Iterator[pa.RecordBatch]:
+    """One epoch on each island: evolve the packings that are there. The best one has place 0 and carries the sizes."""
+    schema = pa.schema([("region", pa.int64()), ("island", pa.int32()), ("home", pa.int32()), ("place", pa.int32()), ("sizes", pa.binary()), ("bins", pa.binary())])
     for table in whole_groups(batches, ["region", "island"]):
         groups: dict[tuple, list[dict]] = {}
         for row in table.to_pylist():
             groups.setdefault((row["region"], row["island"]), []).append(row)
         for (region, island), rows in groups.items():
-            sizes = np.frombuffer(rows[0]["sizes"], "<i4").astype(np.int64)
-            seeds = [np.frombuffer(r["bins"], "<i4").astype(np.int64) for r in sorted(rows, key=lambda r: r["home"]) if r["bins"]]
-            best = _evolve(sizes, seeds, capacity, children, np.random.default_rng([seed, abs(region), island, len(seeds)]))
-            yield pa.RecordBatch.from_pylist(
-                [{"region": region, "island": island, "home": island, "sizes": rows[0]["sizes"], "bins": best.astype("<i4").tobytes()}],
-                pa.schema([("region", pa.int64()), ("island", pa.int32()), ("home", pa.int32()), ("sizes", pa.binary()), ("bins", pa.binary())]),
-            )
+            rows.sort(key=lambda r: (r["home"], r["place"]))
+            packed = rows[0]["sizes"]
+            sizes = np.frombuffer(packed, "<i4").astype(np.int64)
+            seeds = [np.frombuffer(r["bins"], "<i4").astype(np.int64) for r in rows if r["bins"]]
+            people = _evolve(sizes, seeds, capacity, population, children, np.random.default_rng([*seed, abs(region), island]))
+            for place, bins in enumerate(people):
+                row = {"region": region, "island": island, "home": island, "place": place, "sizes": None if place else packed, "bins": bins.astype("<i4").tobytes()}
+                yield pa.RecordBatch.from_pylist([row], schema)
 
 
-def pack(pieces: DataFrame, sequence: int = SEQUENCE, region_items: int = REGION_ITEMS, islands: int = ISLANDS, epochs: int = EPOCHS, children: int = CHILDREN, seed: int = SEED) -> DataFrame:
+def pack(pieces: DataFrame, sequence: int = SEQUENCE, region_items: int = REGION_ITEMS, islands: int = ISLANDS, epochs: int = EPOCHS, population: int = POPULATION, children: int = CHILDREN, seed: int = SEED) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, piece, length``.
 
     Every piece is in one sequence, none of which holds more than ``sequence``
@@ -188,15 +234,15 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, region_items: int = REGION
 
     listed = items.select("_region", "_row", "length").repartition(regions, "_region").sortWithinPartitions("_region", "_row")
     regional = stored(map_batches(listed, _regions, "region long, sizes binary, rows binary"), "pack_regions")
-    state = regional.select("region", F.explode(F.array(*map(F.lit, range(islands)))).alias("island"), "sizes").select("region", "island", F.lit(-1).alias("home"), "sizes", F.lit(None).cast("binary").alias("bins"))
-    evolve = partial(_island, capacity=sequence, children=children, seed=seed)
+    state = regional.select("region", F.explode(F.array(*map(F.lit, range(islands)))).alias("island"), "sizes").select("region", "island", F.lit(-1).alias("home"), F.lit(0).alias("place"), "sizes", F.lit(None).cast("binary").alias("bins"))
     for epoch in range(epochs):
         if epoch:  # the best packing of each island also goes to the next one
-            travellers = state.withColumn("island", ((F.col("island") + 1) % islands).cast("int"))
+            travellers = state.filter("place = 0").withColumn("island", ((F.col("island") + 1) % islands).cast("int"))
             state = state.unionByName(travellers)
         grouped = state.repartition(regions * islands, "region", "island").sortWithinPartitions("region", "island", "home")
+        evolve = partial(_island, capacity=sequence, population=population, children=children, seed=[seed, epoch])
         state = stored(map_batches(grouped, evolve, STATE), "pack_islands")
-    finalists = state.select("region", "island", "bins").join(regional, "region").repartition(regions, "region").sortWithinPartitions("region", "island")
+    finalists = state.filter("place = 0").select("region", "island", "bins").join(regional, "region").repartition(regions, "region").sortWithinPartitions("region", "island")
     placed = map_batches(finalists, partial(_places, capacity=sequence), "_row long, sequence_id long, offset long")
     return items.drop("_region").join(placed, "_row").unionByName(full).drop("_row")
 

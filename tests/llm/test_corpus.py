@@ -68,6 +68,15 @@ def test_packing_fills_sequences_without_gap(docs, texts):
     assert len(sequences) <= -(-total // 1024) + 2
 
 
+def test_packing_needs_fewer_sequences_than_best_fit(spark):
+    chance = np.random.default_rng(2)
+    # Made-up pieces that fill 120 sequences exactly, less one piece.
+    lengths = np.concatenate([np.diff([0, *np.sort(chance.choice(np.arange(1, 1024), 2, replace=False)), 1024]) for _ in range(120)])[1:]
+    assert len(packing.best_fit(lengths, [], 1024)[1]) == 121
+    pieces = spark.createDataFrame([(k, 0, n) for k, n in enumerate(lengths.tolist())], "doc_id long, piece int, length long").coalesce(1)
+    assert packing.pack(pieces).select("sequence_id").distinct().count() == 120
+
+
 def test_repetition_measures(docs, texts):
     for r in repetition.measure_repetition(docs).collect():
         own = words(texts[r.doc_id])
