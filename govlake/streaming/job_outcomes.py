@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from govlake.operators import runs
 from govlake.sources.tables import SCHEMAS
-from govlake.streaming.ordered import read_batches
+from govlake.streaming.ordered import read_arrivals, read_batches
 from govlake.streaming.ticket_state import ordered_keep
 
 EVENT_SCHEMA = SCHEMAS["run_log"]
@@ -31,9 +31,9 @@ def arrival_time() -> Column:
 
 
 def start_job_outcome_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, delay_seconds: int = DAY, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, out_dir: str, delay_seconds: int = DAY, files_per_batch: int | None = 1
 ) -> StreamingQuery:
-    events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    events = read_arrivals(spark, source_dir, EVENT_SCHEMA, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("arrived_at", arrival_time())

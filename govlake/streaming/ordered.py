@@ -22,6 +22,14 @@ from pyspark.sql.window import Window
 from govlake.sources.keyed import _fs
 
 
+def read_arrivals(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """The parquet files of a folder as a stream; without ``files_per_batch`` a batch takes all files that are there."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
+
+
 def batch_path(out_dir: str, name: str, batch_id: int) -> str:
     return os.path.join(out_dir, name, f"batch_id={batch_id}")
 

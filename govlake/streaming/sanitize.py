@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from govlake.operators.redaction import sanitize, verify_text
 from govlake.sources.tables import SCHEMAS
-from govlake.streaming.ordered import batch_path, read_batches, write_batch
+from govlake.streaming.ordered import batch_path, read_arrivals, read_batches, write_batch
 
 STAGED_SCHEMA = "file_id bigint, repo string, path string, sanitized_text string, replaced bigint, guids bigint"
 PUBLISHED_SCHEMA = STAGED_SCHEMA + ", failures bigint, status string"
@@ -26,13 +26,17 @@ def start_sanitize_stream(
     source_dir: str,
     known_values: DataFrame,
     out_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over parquet files of repository rows in ``source_dir``."""
-    files = spark.readStream.schema(SCHEMAS["repo_files"]).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    files = read_arrivals(spark, source_dir, SCHEMAS["repo_files"], files_per_batch)
+
+    # A file may hold all its rows in one split, whatever its size, so each batch is dealt anew.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.repartition(tasks)
         write_batch(sanitize(batch, known_values).select(*STAGED_SCHEMA_COLUMNS), out_dir, "staged", batch_id)
         staged = spark.read.schema(STAGED_SCHEMA).parquet(batch_path(out_dir, "staged", batch_id))
         verified = verify_text(staged, known_values).select(*PUBLISHED_COLUMNS)

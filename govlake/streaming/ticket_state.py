@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from govlake import rules
 from govlake.operators import history, tickets
 from govlake.sources.tables import SCHEMAS
-from govlake.streaming.ordered import prefix_max_before, read_batches, write_batch
+from govlake.streaming.ordered import prefix_max_before, read_arrivals, read_batches, write_batch
 
 EVENT_SCHEMA = SCHEMAS["label_log"]
 MARK_SCHEMA = "max_ts timestamp"
@@ -104,9 +104,9 @@ def start_ticket_state_stream(
     source_dir: str,
     out_dir: str,
     delay_seconds: int = DELAY_SECONDS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    events = read_arrivals(spark, source_dir, EVENT_SCHEMA, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ordered_keep(spark, batch, batch_id, out_dir, ["received_at", "event_id"], delay_seconds, 3600)
