@@ -3,7 +3,8 @@
 Byte-level BPE never merges across the pieces that its split pattern makes, so
 a piece has the same ids wherever it stands. Each distinct piece is encoded
 once and its ids are copied to all places where it occurs; a table of known
-pieces lives as long as the Python worker. Texts where pieces can't be told by
+pieces lives as long as the Python worker. When it is full, the pieces that
+came up again since the last time stay. Texts where pieces can't be told by
 their ASCII white space alone go to the tokenizer whole.
 """
 
@@ -12,7 +13,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -20,8 +20,8 @@ import pyarrow as pa
 
 from govlake.llm import words as W
 
-#: Known pieces that a worker keeps before it starts anew, at about 130 bytes each: some 50 MB.
-MOST_PIECES = 400_000
+#: Known pieces that a worker keeps, at about 40 bytes each: some 50 MB.
+MOST_PIECES = 1_200_000
 
 #: Words that the tokenizer gets as one text.
 MANY_PIECES = 50
@@ -60,13 +60,10 @@ class Encoder:
         byte_level = self.tokenizer.normalizer is None and type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         #: The id of a line feed, where no other text has it.
         self.line_feed = self.encode(["\n"])[0][0] if byte_level and not any(b"\n" in t for t in self.special) else None
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.flat = np.zeros(1 << 20, np.int32)
-        self.start, self.length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
-        self.used = 0
+        #: The known pieces by ascending hash: where their ids are in ``flat``, how many, and whether they came up again.
+        self.known, self.again = np.zeros(0, np.uint64), np.zeros(0, bool)
+        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.flat = np.zeros(0, np.int32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -161,32 +158,47 @@ class Encoder:
         return starts, stops, owners
 
     def _look_up(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """The number of each piece in the table, after encoding the new ones."""
-        codes, distinct = pd.factorize(W.hash_spans(data, start, stop))
-        if self.used + len(distinct) > MOST_PIECES:
-            self._forget()
-        number = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(number < 0)
+        """The place of each piece in the table, after encoding the new ones."""
+        codes, distinct = pd.factorize(W.hash_spans(data, start, stop), sort=True)
+        place = self._places(distinct)
+        new = np.flatnonzero(place < 0)
+        self.again[place[place >= 0]] = True
         if len(new):
-            place = np.zeros(len(distinct), np.int64)  # where each piece stands first
-            place[codes[::-1]] = np.arange(len(codes))[::-1]
-            space = W.is_space(data[stop[place[new]] - 1])
+            if len(self.known) + len(new) > MOST_PIECES:
+                new = self._make_room(distinct, new)
+            first = np.zeros(len(distinct), np.int64)  # where each piece stands first
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            space = W.is_space(data[stop[first[new]] - 1])
             for kind in (new[~space], new[space]):
-                number[kind] = self._add(distinct[kind].tolist(), *self.encode_pieces(data, start[place[kind]], stop[place[kind]]))
-        return number[codes]
-
-    def _add(self, keys: list[int], ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        used = int(self.start[self.used - 1] + self.length[self.used - 1]) if self.used else 0
-        while used + len(ids) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while self.used + len(keys) > len(self.start):
-            self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
-        self.flat[used : used + len(ids)] = ids
-        number = np.arange(self.used, self.used + len(keys))
-        self.start[number], self.length[number] = used + np.cumsum(sizes) - sizes, sizes
-        self.used += len(keys)
-        self.known.update(zip(keys, number.tolist()))
-        return number
+                self._add(distinct[kind], *self.encode_pieces(data, start[first[kind]], stop[first[kind]]))
+            place = self._places(distinct)
+        return place[codes]
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the pieces with these ascending hashes are in the table; -1 if they are not."""
+        if not len(self.known):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+        return np.where(self.known[at] == keys, at, -1)
+
+    def _make_room(self, distinct: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Keep only pieces that came up again, or none if those are too many; returns which of ``distinct`` are new then."""
+        stay = np.flatnonzero(self.again)
+        if len(stay) + len(new) > MOST_PIECES:
+            stay = stay[:0]
+        self.flat = gather(self.flat, self.start[stay], self.length[stay].astype(np.int64)).copy()
+        self.known, self.length = self.known[stay], self.length[stay]
+        self.start = np.cumsum(self.length, dtype=np.int64) - self.length
+        self.again = np.zeros(len(stay), bool)
+        return np.flatnonzero(self._places(distinct) < 0)
+
+    def _add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Put pieces with these ascending hashes into the table."""
+        at = np.searchsorted(self.known, keys)
+        start = len(self.flat) + np.cumsum(sizes) - sizes
+        self.flat = np.concatenate([self.flat, ids])
+        self.known, self.again = np.insert(self.known, at, keys), np.insert(self.again, at, False)
+        self.start, self.length = np.insert(self.start, at, start), np.insert(self.length, at, sizes)
 
 
 @lru_cache(maxsize=2)

@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from govlake.llm import archives, lines, mixing, near_copies, packing, passages, repetition, sharding, token_store, vectors
+from govlake.llm import archives, lines, mixing, near_copies, packing, passages, repetition, sharding, token_store, tokens, vectors
 from govlake.llm.components import connected_components
 from govlake.llm.tokens import byte_bpe_file, encoder
 
@@ -54,6 +55,20 @@ def test_token_store_round_trip(docs, texts):
     assert {r.doc_id for r in token_store.fetch_ids(shards, [3, 8, 10**9]).collect()} == {3, 8}
 
 
+def test_full_piece_table_keeps_recurring_pieces(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_PIECES", 60)
+    known, asked = tokens.Encoder(byte_bpe_file()), []
+    encode = known.encode_pieces
+    monkeypatch.setattr(known, "encode_pieces", lambda data, start, stop: asked.extend(data[a:b].tobytes() for a, b in zip(start, stop)) or encode(data, start, stop))
+    for k in range(9):
+        # Made-up texts: 20 words that all of them hold, and 20 of their own.
+        text = " ".join([f"common{i}" for i in range(20)] + [f"own{k}x{i}" for i in range(20)]) + "\n \n"
+        found = known.encode_batch(pa.array([text, None]), 0)
+        assert found.ids.tolist() == [*known.tokenizer.encode(text, add_special_tokens=False).ids, 0, 0]
+        assert len(known.known) <= 60
+    assert max(Counter(asked).values()) == 1
+
+
 def test_packing_fills_sequences_without_gap(docs, texts):
     sequences, total = defaultdict(list), 0
     for r in packing.pack(packing.cut_documents(docs, byte_bpe_file())).collect():
