@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from govlake.operators import runs
 from govlake.sources.tables import SCHEMAS
 from govlake.streaming.ordered import read_arrivals, read_batches
-from govlake.streaming.ticket_state import ordered_keep
+from govlake.streaming.ticket_state import ordered_keep, read_events
 
 EVENT_SCHEMA = SCHEMAS["run_log"]
 DAY = 86_400
@@ -50,8 +50,8 @@ def start_job_outcome_stream(
 def job_outcome_result(
     spark: SparkSession, out_dir: str, timeout_seconds: int = runs.DEFAULT_TIMEOUT_SECONDS, delay_seconds: int = DAY
 ) -> DataFrame:
-    kept = read_batches(spark, out_dir, "kept", EVENT_SCHEMA).drop("batch_id")
-    late = read_batches(spark, out_dir, "late", EVENT_SCHEMA).groupBy("run_id").agg(F.count_distinct("event_id").alias("late"))
+    kept = read_events(spark, out_dir, EVENT_SCHEMA, late=False).drop("batch_id")
+    late = read_events(spark, out_dir, EVENT_SCHEMA, late=True).groupBy("run_id").agg(F.count_distinct("event_id").alias("late"))
     final_max = read_batches(spark, out_dir, "marks", "max_ts timestamp").agg(F.max("max_ts")).first()[0]
     watermark = final_max - dt.timedelta(seconds=delay_seconds) if final_max is not None else None
     outcomes = runs.job_outcomes(kept, timeout_seconds, as_of=watermark).where(F.col("status") != "Pending")

@@ -54,15 +54,21 @@ def read_batches(spark: SparkSession, out_dir: str, name: str, schema: str, befo
 def prefix_max_before(df: DataFrame, order_cols: list[str], value_col: str, bucket: Column) -> DataFrame:
     """Adds ``prev_max``: the largest ``value_col`` over rows strictly earlier in ``order_cols`` order.
 
-    Rows are grouped into arrival buckets; bucket maxima are combined with a
-    small ordered pass, and the exact prefix inside a bucket is a window
-    partitioned by bucket.
+    Of rows with equal ``order_cols``, which are copies, one stays. Rows are
+    grouped into arrival buckets; bucket maxima are combined with a small
+    ordered pass. Copies share a bucket and are neighbours there, so they are
+    found by the same window as the exact prefix, after one shuffle.
     """
     tagged = df.withColumn("_bucket", bucket)
     per_bucket = tagged.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     carried = per_bucket.withColumn(
         "_carry", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_bucket", "_carry")
-    inner = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    out = tagged.join(carried, "_bucket").withColumn("_inner", F.max(value_col).over(inner))
-    return out.withColumn("prev_max", F.greatest("_carry", "_inner")).drop("_bucket", "_carry", "_inner")
+    ordered = Window.partitionBy("_bucket").orderBy(*order_cols)
+    place = F.struct(*order_cols)
+    out = tagged.join(carried, "_bucket").select(
+        "*",
+        F.max(value_col).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_inner"),
+        F.lag(place).over(ordered).eqNullSafe(place).alias("_copy"),
+    )
+    return out.where(~F.col("_copy")).withColumn("prev_max", F.greatest("_carry", "_inner")).drop("_bucket", "_carry", "_inner", "_copy")

@@ -45,21 +45,23 @@ def ordered_keep(
     """
     arrival = order_cols[0]
     first = batch.agg(F.unix_micros(F.min(arrival))).first()[0]
-    schema = f"event_id bigint, {arrival} timestamp"
-    prior = read_batches(spark, out_dir, "kept", schema, before=batch_id).unionByName(read_batches(spark, out_dir, "late", schema, before=batch_id))
+    prior = read_batches(spark, out_dir, "arrived", f"event_id bigint, {arrival} timestamp", before=batch_id)
     prior = prior.where(F.col(arrival) >= F.timestamp_micros(F.lit(first))).select("event_id")
-    events = batch.dropDuplicates(["event_id"]).join(prior, "event_id", "left_anti")
+    events = batch if prior.isEmpty() else batch.join(prior, "event_id", "left_anti").select(batch.columns)
     # The maximum carried from earlier batches, as a scalar subquery (one value, no join).
     carried = read_batches(spark, out_dir, "marks", MARK_SCHEMA, before=batch_id).agg(F.max("max_ts")).scalar()
-    bucket = F.floor(F.unix_seconds(F.col(order_cols[0])) / F.lit(bucket_seconds))
+    bucket = F.floor(F.unix_seconds(F.col(arrival)) / F.lit(bucket_seconds))
     ranked = prefix_max_before(events, order_cols, "ts", bucket)
-    ranked = ranked.withColumn("prev_max", F.greatest("prev_max", carried))
-    late = F.coalesce(F.col("ts") < F.col("prev_max") - F.make_dt_interval(secs=F.lit(delay_seconds)), F.lit(False))
-    ranked = ranked.withColumn("late", late)
-    write_batch(ranked.where(~F.col("late")).drop("late", "prev_max"), out_dir, "kept", batch_id)
-    write_batch(ranked.where(F.col("late")).drop("late", "prev_max"), out_dir, "late", batch_id)
-    mark = events.agg(F.greatest(F.max("ts"), carried).alias("max_ts"))
-    write_batch(mark, out_dir, "marks", batch_id)
+    late = F.col("ts") < F.greatest("prev_max", carried) - F.make_dt_interval(secs=F.lit(delay_seconds))
+    ranked = ranked.withColumn("late", F.coalesce(late, F.lit(False))).drop("prev_max")
+    write_batch(ranked, out_dir, "arrived", batch_id, partition_by=["late"])
+    arrived = read_batches(spark, out_dir, "arrived", "ts timestamp").where(F.col("batch_id") == batch_id)
+    write_batch(arrived.agg(F.greatest(F.max("ts"), carried).alias("max_ts")), out_dir, "marks", batch_id)
+
+
+def read_events(spark: SparkSession, out_dir: str, schema: str, late: bool) -> DataFrame:
+    """The late events of all batches, or those that were kept, with their ``batch_id``."""
+    return read_batches(spark, out_dir, "arrived", schema + ", late boolean").where(F.col("late") == late).drop("late")
 
 
 def horizon(spark: SparkSession, out_dir: str, before: int, delay_seconds: int) -> int | None:
@@ -69,29 +71,31 @@ def horizon(spark: SparkSession, out_dir: str, before: int, delay_seconds: int)
 
 
 def advance(state: DataFrame, events: DataFrame, since: int | None, until: int | None) -> DataFrame:
-    """Ticket states after the changes before ``until`` (all, if null), given the states at ``since`` and the events from then on."""
+    """Ticket states after the changes before ``until`` (all, if null), given the states at ``since`` and the events from then on.
+
+    ``events`` holds no copies.
+    """
     at = F.unix_micros("ts")
+    if until is not None:
+        events = events.where(at < until)
     sliced = history.has_hot_ticket(events)
-    columns = ["repo", "number", "ts", "label", "added", "actor", "event_id"]
-    events = history.distinct_events(events, sliced).select(columns)
+    events = events.select("repo", "number", "ts", F.lower("label").alias("label"), "added", "actor", "event_id")
     if since is not None:  # the labels in force count as added just before
         in_force = state.select("repo", "number", F.explode("labels").alias("label"))
         before = {"ts": F.timestamp_micros(F.lit(since - 1)), "added": F.lit(True), "actor": F.lit(None).cast("string"), "event_id": F.lit(-1).cast("bigint")}
         events = events.unionByName(in_force.withColumns(before))
-    sets = history.label_history_from_events(events, sliced)
-    changes = history.audit_transitions_from(events, sets, sliced)
+    if not sliced:
+        events = events.repartition("repo", "number")
+    changes = history.stage_changes(events, sliced)
     if since is not None:
         changes = changes.where(at >= since)
-    if until is not None:
-        sets, changes = sets.where(F.unix_micros("valid_from") < until), changes.where(at < until)
-    last = sets.groupBy("repo", "number").agg(F.max_by("labels", "valid_from").alias("new_labels"))
     counts = changes.groupBy("repo", "number").agg(
         F.count(F.when(F.col("status") != "allowed", 1)).alias("more_illegal"),
         F.count(F.when(F.col("to_stage") == "ready_for_review", 1)).alias("more_cycles"),
     )
-    out = state.join(last, ["repo", "number"], "full").join(counts, ["repo", "number"], "left")
+    out = state.join(history.last_labels(events), ["repo", "number"], "full").join(counts, ["repo", "number"], "left")
     total = lambda old, new: (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).alias(old)
-    return out.select("repo", "number", F.coalesce("new_labels", "labels").alias("labels"), total("illegal", "more_illegal"), total("cycles", "more_cycles"))
+    return out.select("repo", "number", F.coalesce("last_labels", "labels").alias("labels"), total("illegal", "more_illegal"), total("cycles", "more_cycles"))
 
 
 def _after(spark: SparkSession, out_dir: str, name: str, schema: str, batch_id: int) -> DataFrame:
@@ -111,7 +115,8 @@ def start_ticket_state_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         ordered_keep(spark, batch, batch_id, out_dir, ["received_at", "event_id"], delay_seconds, 3600)
         since, until = (horizon(spark, out_dir, n, delay_seconds) for n in (batch_id, batch_id + 1))
-        open_events = _after(spark, out_dir, "waiting", EVENT_SCHEMA, batch_id - 1).unionByName(_after(spark, out_dir, "kept", EVENT_SCHEMA, batch_id))
+        kept = read_events(spark, out_dir, EVENT_SCHEMA, late=False).where(F.col("batch_id") == batch_id).drop("batch_id")
+        open_events = _after(spark, out_dir, "waiting", EVENT_SCHEMA, batch_id - 1).unionByName(kept)
         state = _after(spark, out_dir, "state", STATE_SCHEMA, batch_id - 1)
         write_batch(advance(state, open_events, since, until), out_dir, "state", batch_id)
         write_batch(open_events.where(F.unix_micros("ts") >= F.lit(until)), out_dir, "waiting", batch_id)
@@ -130,7 +135,7 @@ def ticket_state_result(spark: SparkSession, out_dir: str, terms: DataFrame, del
     newest = -1 if newest is None else newest
     state, waiting = (_after(spark, out_dir, name, schema, newest) for name, schema in (("state", STATE_SCHEMA), ("waiting", EVENT_SCHEMA)))
     current = advance(state, waiting, horizon(spark, out_dir, newest + 1, delay_seconds), None)
-    late = read_batches(spark, out_dir, "late", EVENT_SCHEMA).groupBy("repo", "number").agg(F.count("*").alias("late"))
+    late = read_events(spark, out_dir, EVENT_SCHEMA, late=True).groupBy("repo", "number").agg(F.count("*").alias("late"))
     maxima = terms.select("repo", "number", "max_iterations")
     out = current.join(maxima, ["repo", "number"], "left").join(late, ["repo", "number"], "left")
     return out.select(
